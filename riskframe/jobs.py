@@ -70,3 +70,301 @@ def feature_matrix_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_matrix_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled training matrix as a lazy plan (not written)."""
     return C.training_matrix(_t(spark, data_dir, "application_train"), *_history(spark, data_dir))
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the wide matrix, write it to the shared folder and return the written table.
+
+    The applicant count is checked against the written row count; a mismatch
+    (an applicant lost or repeated by a join) raises.
+    """
+    from riskframe.plans.matrix import write_checked_matrix
+    return write_checked_matrix(spark, feature_matrix_frame(spark, data_dir),
+                                _t(spark, data_dir, "application_train"),
+                                _t(spark, data_dir, "application_test"), "feature_matrix")
+
+
+def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the labelled training matrix, write it and return the written table."""
+    from riskframe.plans.matrix import write_checked_matrix
+    return write_checked_matrix(spark, training_matrix_frame(spark, data_dir),
+                                _t(spark, data_dir, "application_train"), None, "training_matrix")
+
+
+def applicant_payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalment statistics attached to every training and test applicant."""
+    apps = C.stack_applicants(_t(spark, data_dir, "application_train").select("SK_ID_CURR", "TARGET"),
+                              _t(spark, data_dir, "application_test").select("SK_ID_CURR"))
+    apps = apps.select("SK_ID_CURR", F.col("TARGET").cast("int").alias("TARGET"))
+    return C.star_join(apps, [C.installment_features(_t(spark, data_dir, "installments_payments"))])
+
+
+# --------------------------------------------------------------------------- aggregation operators
+
+def group_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw statistics of earlier applications per applicant (no cleaning)."""
+    spec = [("AMT_ANNUITY", ["MIN", "MAX", "MEAN"]), ("AMT_APPLICATION", ["MIN", "MAX", "MEAN"]),
+            ("AMT_CREDIT", ["MIN", "MAX", "MEAN"]), ("DAYS_DECISION", ["MIN", "MAX", "MEAN"]),
+            ("CNT_PAYMENT", ["MEAN", "SUM"]), ("AMT_DOWN_PAYMENT", ["SUM", "VAR"])]
+    return A.group_agg(_t(spark, data_dir, "previous_application"), "SK_ID_CURR", spec, "PREV_")
+
+
+def group_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment rows per applicant, nulls and repeats included."""
+    from riskframe.operators.joins import row_counts
+    return row_counts(_t(spark, data_dir, "installments_payments"), "SK_ID_CURR", "INSTAL_COUNT")
+
+
+def group_nunique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct earlier loans paid and distinct instalment versions per applicant."""
+    pay = _t(spark, data_dir, "installments_payments")
+    return (pay.where(F.col("SK_ID_CURR").isNotNull()).groupBy("SK_ID_CURR")
+            .agg(F.count_distinct("SK_ID_PREV").alias("LOANS"),
+                 F.count_distinct("NUM_INSTALMENT_VERSION").alias("VERSIONS")))
+
+
+def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each applicant's bureau credits per status level, 'nan' for null, in long form."""
+    from riskframe.operators.encode import fit_levels
+    bureau = _t(spark, data_dir, "bureau")
+    levels = fit_levels(bureau, ["CREDIT_ACTIVE"])["CREDIT_ACTIVE"]
+    shares = (bureau.where(F.col("SK_ID_CURR").isNotNull()).groupBy("SK_ID_CURR")
+              .agg(F.array(*[F.struct(F.lit("nan" if lv is None else lv).alias("level"),
+                                      A.share("CREDIT_ACTIVE", lv).alias("share"))
+                             for lv in levels + [None]]).alias("s")))
+    return shares.select("SK_ID_CURR", F.inline("s"))
+
+
+def segment_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics over each applicant's active and closed bureau credits, in one pass."""
+    spec = [("DAYS_CREDIT", ["MEAN"]), ("AMT_CREDIT_SUM", ["SUM"]), ("AMT_CREDIT_SUM_DEBT", ["SUM"]),
+            ("AMT_ANNUITY", ["MAX"])]
+    masks = {p: F.coalesce(F.col("CREDIT_ACTIVE") == F.lit(v), F.lit(False))
+             for p, v in C.BUREAU_SEGMENTS.items()}
+    bureau = _t(spark, data_dir, "bureau").where(F.col("SK_ID_CURR").isNotNull())
+    return bureau.groupBy("SK_ID_CURR").agg(*A.segment_columns(spec, masks))
+
+
+def two_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statuses to credits, then credits to applicants (unweighted over credits)."""
+    bb = _t(spark, data_dir, "bureau_balance")
+    monthly, levels = C.monthly_rollup(bb)
+    credits = C.attach_monthly(_t(spark, data_dir, "bureau").select("SK_ID_CURR", "SK_ID_BUREAU"), monthly)
+    entries = []
+    for i, lv in enumerate(list(levels) + [None]):
+        entries += [F.lit(A.level_key("STATUS", lv, "_MEAN_MEAN")), F.avg(F.element_at("STATUS_SHARES", i + 1))]
+    spec = [("MONTHS_BALANCE_MIN", ["MIN"]), ("MONTHS_BALANCE_MAX", ["MAX"]),
+            ("MONTHS_BALANCE_SIZE", ["MEAN", "SUM"])]
+    return A.group_agg(credits, "SK_ID_CURR", spec, extra=[F.create_map(*entries).alias("STATUS_SHARES")])
+
+
+def agg_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five statistics of every numeric point-of-sale column per applicant."""
+    return C.pos_cash_all_columns(_t(spark, data_dir, "pos_cash_balance"))
+
+
+def attach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month range and count of each bureau credit, attached to the credit row."""
+    bb = _t(spark, data_dir, "bureau_balance").where(F.col("SK_ID_BUREAU").isNotNull())
+    months = bb.groupBy("SK_ID_BUREAU").agg(F.min("MONTHS_BALANCE").alias("MONTHS_BALANCE_MIN"),
+                                            F.max("MONTHS_BALANCE").alias("MONTHS_BALANCE_MAX"),
+                                            F.count(F.lit(1)).alias("MONTHS_BALANCE_SIZE"))
+    credits = _t(spark, data_dir, "bureau").select("SK_ID_BUREAU", "SK_ID_CURR")
+    return C.attach_monthly(credits, months)
+
+
+def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five per-applicant history row counts attached to every applicant."""
+    from riskframe.operators.joins import row_counts
+    apps = C.stack_applicants(_t(spark, data_dir, "application_train").select("SK_ID_CURR", "TARGET"),
+                              _t(spark, data_dir, "application_test").select("SK_ID_CURR"))
+    apps = apps.select("SK_ID_CURR", F.col("TARGET").cast("int").alias("TARGET"))
+    counts = [row_counts(_t(spark, data_dir, t).select("SK_ID_CURR"), "SK_ID_CURR", name)
+              for t, name in (("bureau", "BURO_COUNT"), ("previous_application", "PREV_COUNT"),
+                              ("pos_cash_balance", "POS_COUNT"), ("installments_payments", "INSTAL_COUNT"),
+                              ("credit_card_balance", "CC_COUNT"))]
+    return C.star_join(apps, counts)
+
+
+# --------------------------------------------------------------------------- row operators
+
+def head_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """The ``n`` training applicants with the smallest ids (a top-n, not a full sort)."""
+    return _t(spark, data_dir, "application_train").orderBy("SK_ID_CURR").limit(n)
+
+
+def recode_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test applicants' city rating with the invalid -1 recoded to 2."""
+    test = _t(spark, data_dir, "application_test")
+    return test.select("SK_ID_CURR", X.recode("REGION_RATING_CLIENT_W_CITY", -1, 2)
+                       .cast("long").alias("REGION_RATING_CLIENT_W_CITY"))
+
+
+def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 'no date' marker blanked in the later date columns of earlier applications."""
+    prev = _t(spark, data_dir, "previous_application")
+    return prev.select("SK_ID_PREV", *[X.null_if_equal(c, float(C.NO_DATE)).alias(c)
+                                       for c in C.PREVIOUS_DATE_COLUMNS])
+
+
+def outlier_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implausible bureau dates and amounts blanked, credit rows kept."""
+    return C.clean_bureau(_t(spark, data_dir, "bureau")).select(
+        "SK_ID_BUREAU", "DAYS_CREDIT_ENDDATE", "DAYS_ENDDATE_FACT", "AMT_CREDIT_MAX_OVERDUE",
+        "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "AMT_ANNUITY")
+
+
+def floor_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative outstanding bureau debt raised to 0; missing stays missing."""
+    return _t(spark, data_dir, "bureau").select(
+        "SK_ID_BUREAU", X.floor_at("AMT_CREDIT_SUM_DEBT", 0).cast("double").alias("AMT_CREDIT_SUM_DEBT"))
+
+
+def cast_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating and hour codes of all applicants as category text."""
+    apps = C.stack_applicants(_t(spark, data_dir, "application_train"), None).drop("is_test").unionByName(
+        _t(spark, data_dir, "application_test"), allowMissingColumns=True)
+    return apps.select("SK_ID_CURR", *[X.as_category(c).alias(c) for c in C.CODED_CATEGORIES])
+
+
+def factorize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ownership flags coded by first appearance (training rows first, then by id)."""
+    from riskframe.operators.encode import factorize as fz
+    apps = C.stack_applicants(_t(spark, data_dir, "application_train").select("SK_ID_CURR", *C.BINARY_FLAGS),
+                              _t(spark, data_dir, "application_test").select("SK_ID_CURR", *C.BINARY_FLAGS))
+    return fz(apps, C.BINARY_FLAGS, ["is_test", "SK_ID_CURR"]).select("SK_ID_CURR", *C.BINARY_FLAGS)
+
+
+def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text column of earlier applications as 0/1 indicators, with a missing flag."""
+    from riskframe.operators.encode import one_hot as oh
+    encoded, _ = oh(_t(spark, data_dir, "previous_application"), keep=["SK_ID_PREV"])
+    return encoded
+
+
+def filter_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bureau credits whose status is exactly 'Active'."""
+    return _t(spark, data_dir, "bureau").where(F.col("CREDIT_ACTIVE") == F.lit("Active"))
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training applicants without key and label columns (absent names ignored)."""
+    return _t(spark, data_dir, "application_train").drop(*MODEL_EXCLUDED)
+
+
+def split_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stacked applicants tagged 'train' (label present) or 'score'."""
+    apps = C.stack_applicants(_t(spark, data_dir, "application_train"), None).drop("is_test").unionByName(
+        _t(spark, data_dir, "application_test"), allowMissingColumns=True)
+    return apps.select("SK_ID_CURR", F.col("TARGET").cast("int").alias("TARGET"),
+                       F.when(F.col("TARGET").isNotNull(), "train").otherwise("score").alias("split"))
+
+
+def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training then test applicants stacked by column name, ``is_test`` marking the side."""
+    train = _t(spark, data_dir, "application_train").withColumn("is_test", F.lit(False))
+    test = _t(spark, data_dir, "application_test").withColumn("is_test", F.lit(True))
+    return train.unionByName(test, allowMissingColumns=True)
+
+
+def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five applicant ratios on raw values."""
+    train = _t(spark, data_dir, "application_train")
+    return train.select("SK_ID_CURR", *[X.safe_ratio(a, b).alias(n) for n, a, b in C.APPLICATION_RATIOS])
+
+
+def capped_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applied-to-granted ratio of earlier applications; positive over zero gives 100."""
+    prev = _t(spark, data_dir, "previous_application")
+    return prev.select("SK_ID_PREV", X.capped_ratio("AMT_APPLICATION", "AMT_CREDIT", C.APP_CREDIT_PERC_CAP)
+                       .alias("APP_CREDIT_PERC"))
+
+
+def difference_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment row: amount shortfall and raw day gap (positive means late)."""
+    pay = _t(spark, data_dir, "installments_payments")
+    return pay.select("SK_ID_PREV", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT",
+                      X.difference("AMT_INSTALMENT", "AMT_PAYMENT").alias("PAYMENT_DIFF"),
+                      X.difference("DAYS_ENTRY_PAYMENT", "DAYS_INSTALMENT").alias("DAY_GAP"))
+
+
+def positive_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment row: days late and days early, missing counted as 0."""
+    pay = _t(spark, data_dir, "installments_payments")
+    gap = X.difference("DAYS_ENTRY_PAYMENT", "DAYS_INSTALMENT")
+    return pay.select("SK_ID_PREV", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT",
+                      X.positive_part(gap).alias("DPD"), X.positive_part(-gap).alias("DBD"))
+
+
+# --------------------------------------------------------------------------- profiles
+
+def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the training applicants with gaps, worst first."""
+    from riskframe.operators.profile import missing_report as mr
+    return mr(_t(spark, data_dir, "application_train"))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range and non-null count of every numeric training-applicant column."""
+    from riskframe.operators.profile import column_profile as cp
+    return cp(_t(spark, data_dir, "application_train"))
+
+
+def downcast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Narrowest storage type of every numeric training-applicant column."""
+    from riskframe.operators.profile import downcast_plan
+    return downcast_plan(_t(spark, data_dir, "application_train"))
+
+
+# --------------------------------------------------------------------------- folds and preprocessing
+
+MODEL_EXCLUDED = ["SK_ID_CURR", "SK_ID_BUREAU", "SK_ID_PREV", "index", "TARGET"]
+IMPUTE_COLUMNS = ["AMT_ANNUITY", "AMT_GOODS_PRICE", "OWN_CAR_AGE", "CNT_FAM_MEMBERS", "EXT_SOURCE_1",
+                  "EXT_SOURCE_2", "EXT_SOURCE_3", "OBS_30_CNT_SOCIAL_CIRCLE", "AMT_REQ_CREDIT_BUREAU_YEAR",
+                  "DAYS_EMPLOYED"]
+
+
+def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five seeded hash folds of the training applicants."""
+    from riskframe.operators.folds import kfold_assign as kf
+    return kf(_t(spark, data_dir, "application_train").select("SK_ID_CURR"))
+
+
+def stratified_kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five folds dealt per label in hash order, keeping the default rate."""
+    from riskframe.operators.folds import stratified_kfold_assign as skf
+    train = _t(spark, data_dir, "application_train").select("SK_ID_CURR", F.col("TARGET").alias("label"))
+    return skf(train, "label").select("SK_ID_CURR", "label", "fold")
+
+
+def _impute_inputs(spark, data_dir):
+    def prep(df):
+        return df.select("SK_ID_CURR", *[
+            (X.null_if_equal(c, C.APPLICATION_SENTINELS[c]) if c == "DAYS_EMPLOYED" else X.col(c))
+            .cast("double").alias(c) for c in IMPUTE_COLUMNS])
+    train = prep(_t(spark, data_dir, "application_train"))
+    test = prep(_t(spark, data_dir, "application_test"))
+    return train, test
+
+
+def median_impute(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:
+    """Nulls filled with training medians, in training and test applicants."""
+    from riskframe.operators.preprocess import approx_medians, exact_medians, impute
+    train, test = _impute_inputs(spark, data_dir)
+    fills = (approx_medians if approximate else exact_medians)(train, IMPUTE_COLUMNS)
+    return impute(train.unionByName(test), fills, IMPUTE_COLUMNS, keep=["SK_ID_CURR"])
+
+
+def median_impute_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`median_impute` with approximate medians, for very large inputs."""
+    return median_impute(spark, data_dir, approximate=True)
+
+
+def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed applicant values centred and scaled by training statistics."""
+    from riskframe.operators.preprocess import exact_medians, fit_scaler, impute, scale
+    train, test = _impute_inputs(spark, data_dir)
+    fills = exact_medians(train, IMPUTE_COLUMNS)
+    cols = [c for c in IMPUTE_COLUMNS if c in fills]
+    stats = fit_scaler(impute(train, fills, cols, keep=["SK_ID_CURR"]), cols)
+    return scale(impute(train.unionByName(test), fills, cols, keep=["SK_ID_CURR"]), stats, keep=["SK_ID_CURR"])

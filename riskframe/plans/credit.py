@@ -115,7 +115,7 @@ def stack_applicants(train: DataFrame, test: DataFrame | None) -> DataFrame:
     """
     out = train.withColumn("is_test", F.lit(False))
     if test is not None:
-        fixed = test.withColumn("REGION_RATING_CLIENT_W_CITY",
+        fixed = test if "REGION_RATING_CLIENT_W_CITY" not in test.columns else test.withColumn("REGION_RATING_CLIENT_W_CITY",
                                 X.recode("REGION_RATING_CLIENT_W_CITY", -1, 2))
         out = out.unionByName(fixed.withColumn("is_test", F.lit(True)), allowMissingColumns=True)
     return out
