@@ -368,3 +368,180 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [c for c in IMPUTE_COLUMNS if c in fills]
     stats = fit_scaler(impute(train, fills, cols, keep=["SK_ID_CURR"]), cols)
     return scale(impute(train.unionByName(test), fills, cols, keep=["SK_ID_CURR"]), stats, keep=["SK_ID_CURR"])
+
+
+# --------------------------------------------------------------------------- ingestion
+
+def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the eight raw tables, write typed and rejected rows, and summarise."""
+    from riskframe.session import new_output_dir
+    from riskframe.sources.files import ingest_summary, ingest_table
+    from riskframe.sources.schemas import CREDIT_TABLES
+    from riskframe.sources.tables import table_path
+    out_dir = new_output_dir(spark, "ingest")
+    written = {t: ingest_table(spark, spark.read.parquet(table_path(data_dir, t)), t, out_dir)
+               for t in CREDIT_TABLES}
+    return ingest_summary(spark, written)
+
+
+# --------------------------------------------------------------------------- models
+
+# Round budget of the model jobs. The presets allow thousands of rounds; MLlib
+# builds trees one after another, so the jobs cap the count and keep every
+# other preset setting. Pass ``rounds=None`` to run a preset in full.
+MODEL_ROUNDS = 20
+NETWORK_ITERATIONS = 50
+
+
+def _log(msg: str) -> None:
+    import logging
+    logging.getLogger("riskframe").warning(msg)
+
+
+def _matrix(spark, data_dir):
+    return feature_matrix(spark, data_dir)
+
+
+def _training(spark, data_dir):
+    return training_matrix(spark, data_dir)
+
+
+def gbt_train_predict(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+    """One boosted-tree model (ensemble preset, seed 42) fitted on all training applicants; test scores."""
+    from riskframe.plans import models as Mo
+    return Mo.fit_and_score(spark, _matrix(spark, data_dir), Mo.with_budget(Mo.ENSEMBLE_PRESET, rounds))
+
+
+def _stratified_folds(matrix: DataFrame, label: str) -> DataFrame:
+    from riskframe.operators.folds import stratified_kfold_assign as skf
+    return skf(matrix.select("SK_ID_CURR", F.col(label).alias("__y")).where(F.col("__y").isNotNull()), "__y")
+
+
+def _oof(spark, data_dir, rounds):
+    from riskframe.plans import models as Mo
+    matrix = _training(spark, data_dir)
+    folds = _stratified_folds(matrix, "label")
+    return Mo.cross_validate(spark, matrix, folds, Mo.with_budget(Mo.CV_PRESET, rounds), Mo.CV_PATIENCE)
+
+
+def oof_predictions(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+    """Every training applicant scored by the fold model that did not see it."""
+    return _oof(spark, data_dir, rounds).oof
+
+
+def feature_importance(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+    """Split counts per feature and fold of the out-of-fold models."""
+    return _oof(spark, data_dir, rounds).importance.select("feature", "fold", "importance")
+
+
+def seed_ensemble(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+    """Test scores of five seeded boosted-tree models and their mean."""
+    from riskframe.plans import models as Mo
+    return Mo.seed_ensemble(spark, _matrix(spark, data_dir), Mo.with_budget(Mo.ENSEMBLE_PRESET, rounds))
+
+
+def cv_score(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+    """Five-fold mean AUC by round for the cross-validation preset: best round and score."""
+    from riskframe.operators.folds import kfold_assign as kf
+    from riskframe.plans import models as Mo
+    from riskframe.plans.matrix import write_table
+    matrix = _training(spark, data_dir)
+    best, score, curves = Mo.cv_score(spark, matrix, kf(matrix.select("SK_ID_CURR")),
+                                      Mo.with_budget(Mo.CV_PRESET, rounds), Mo.CV_PATIENCE)
+    write_table(spark, curves, "cv-curves")
+    return spark.createDataFrame([(best, score)], "n_estimators int, score double")
+
+
+def gbt_cv_run(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+    """Cross-validated boosted trees on all training applicants, with reports.
+
+    Writes the fold and pooled AUC, the importance table and the top 40
+    features to the shared folder; returns the out-of-fold scores.
+    """
+    from riskframe.operators import metrics as Me
+    from riskframe.plans import models as Mo
+    from riskframe.plans.matrix import write_table
+    matrix = _matrix(spark, data_dir).where(F.col("TARGET").isNotNull()).withColumnRenamed("TARGET", "label")
+    cv = Mo.cross_validate(spark, matrix, _stratified_folds(matrix, "label"),
+                           Mo.with_budget(Mo.CV_PRESET, rounds), Mo.CV_PATIENCE)
+    oof = write_table(spark, cv.oof, "gbt-cv-oof")
+    fold_auc = Me.roc_auc(oof, groups=["fold"]).withColumn("fold", F.col("fold").cast("string"))
+    pooled = Me.roc_auc(oof).select(F.lit("all").alias("fold"), "n", "positives", "auc")
+    report = write_table(spark, fold_auc.unionByName(pooled), "gbt-cv-auc")
+    for r in report.orderBy("fold").collect():
+        _log(f"fold {r['fold']}: AUC {r['auc']}")
+    importance = write_table(spark, cv.importance, "gbt-cv-importance")
+    write_table(spark, top_features(importance, 40), "gbt-cv-top-features")
+    return oof
+
+
+def top_features(importance: DataFrame, k: int = 40) -> DataFrame:
+    """The ``k`` features with the highest mean importance over folds (ties by name)."""
+    mean = importance.groupBy("feature").agg(F.avg("importance").alias("importance"))
+    top = mean.orderBy(F.desc("importance"), F.asc("feature")).limit(k)
+    from pyspark.sql import Window
+    return top.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.desc("importance"), F.asc("feature"))).cast("int")).select("rank", "feature", "importance")
+
+
+def gbt_submission_run(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+    """Five-seed ensemble scores for every test applicant, written as a headed CSV score file."""
+    from riskframe.plans import models as Mo
+    from riskframe.session import new_output_dir
+    from riskframe.sources.files import read_scores, write_scores
+    scores = Mo.seed_ensemble(spark, _matrix(spark, data_dir), Mo.with_budget(Mo.ENSEMBLE_PRESET, rounds))
+    path = write_scores(scores, new_output_dir(spark, "gbt-submission"))
+    _log(f"score file written to {path}")
+    return read_scores(spark, path)
+
+
+def _network_inputs(spark, matrix: DataFrame, label: str):
+    """Impute by training medians and standardise every feature; returns train, test, width."""
+    from riskframe.operators.preprocess import exact_medians, fit_scaler, impute, scale
+    from riskframe.plans import models as Mo
+    space = Mo.fit_feature_space(matrix, exclude=Mo.NOT_FEATURES + (label,))
+    names = [f"f{i}" for i in range(len(space.features))]
+    flat = matrix.select("SK_ID_CURR", F.col(label).alias("__y"),
+                         *[e.alias(n) for e, n in zip(space.exprs(), names)])
+    train = flat.where(F.col("__y").isNotNull())
+    fills = exact_medians(train, names)
+    kept = [n for n in names if n in fills]
+    stats = fit_scaler(impute(train, fills, kept), kept)
+    scaled = scale(impute(flat, fills, kept, keep=["SK_ID_CURR", "__y"]), stats, keep=["SK_ID_CURR", "__y"])
+    from pyspark.ml.functions import array_to_vector
+    vec = scaled.select("SK_ID_CURR", "__y", array_to_vector(F.array(*[F.col(n) for n in kept])).alias("features"))
+    return vec.where(F.col("__y").isNotNull()), vec.where(F.col("__y").isNull()), len(kept)
+
+
+def _network_scores(spark, train, test, width, iterations):
+    from pyspark.ml.functions import vector_to_array
+    from riskframe.operators.metrics import logloss_accuracy
+    from riskframe.plans import models as Mo
+    model = Mo.fit_network(train, width, Mo.NetworkParams(max_iter=iterations), label="__y")
+    fit = model.transform(train).select(vector_to_array("probability")[1].alias("score"), F.col("__y").alias("label"))
+    r = logloss_accuracy(fit).first()
+    _log(f"network training log loss {r['logloss']}, accuracy {r['accuracy']} over {r['n']} rows")
+    return model.transform(test).select("SK_ID_CURR", vector_to_array("probability")[1].alias("score"))
+
+
+def mlp_train_predict(spark: SparkSession, data_dir: str, iterations: int = NETWORK_ITERATIONS) -> DataFrame:
+    """Network on the scaled applicant values; default probability per test applicant."""
+    from pyspark.ml.functions import array_to_vector
+    scaled = standard_scale(spark, data_dir)
+    labels = _t(spark, data_dir, "application_train").select("SK_ID_CURR", F.col("TARGET").alias("__y"))
+    cols = [c for c in scaled.columns if c != "SK_ID_CURR"]
+    data = scaled.join(labels, "SK_ID_CURR", "left").select(
+        "SK_ID_CURR", "__y", array_to_vector(F.array(*[F.col(c) for c in cols])).alias("features"))
+    return _network_scores(spark, data.where(F.col("__y").isNotNull()), data.where(F.col("__y").isNull()),
+                           len(cols), iterations)
+
+
+def mlp_submission_run(spark: SparkSession, data_dir: str, iterations: int = NETWORK_ITERATIONS) -> DataFrame:
+    """Network on imputed, standardised matrix features; writes the headed CSV score file."""
+    from riskframe.session import new_output_dir
+    from riskframe.sources.files import read_scores, write_scores
+    train, test, width = _network_inputs(spark, _matrix(spark, data_dir), "TARGET")
+    scores = _network_scores(spark, train, test, width, iterations).withColumnRenamed("score", "TARGET")
+    path = write_scores(scores, new_output_dir(spark, "mlp-submission"))
+    _log(f"score file written to {path}")
+    return read_scores(spark, path)
