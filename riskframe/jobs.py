@@ -545,3 +545,67 @@ def mlp_submission_run(spark: SparkSession, data_dir: str, iterations: int = NET
     path = write_scores(scores, new_output_dir(spark, "mlp-submission"))
     _log(f"score file written to {path}")
     return read_scores(spark, path)
+
+
+# --------------------------------------------------------------------------- parameter search
+
+SEARCH_ROUNDS = 10
+
+
+def search_objective(spark: SparkSession, matrix: DataFrame, stratified: bool, patience: int,
+                     rounds: int | None = SEARCH_ROUNDS):
+    """Cross-validated AUC of one parameter set on a written training matrix.
+
+    L1/L2 weights, child weight and split gain have no MLlib counterpart; they
+    are recorded in the trial table but do not change the fit.
+    """
+    from riskframe.operators.folds import kfold_assign as kf
+    from riskframe.plans import models as Mo
+    folds = _stratified_folds(matrix, "label") if stratified else kf(matrix.select("SK_ID_CURR"))
+    folds = folds.select("SK_ID_CURR", "fold").persist()
+    n_train = matrix.count()
+    space = Mo.fit_feature_space(matrix, matrix)
+
+    def objective(p: dict) -> tuple[int, float]:
+        params = Mo.BoostParams(rounds=10000, learning_rate=p["learning_rate"], max_depth=8,
+                                num_leaves=p["num_leaves"], subsample=p["subsample"],
+                                colsample=p["colsample_bytree"], min_rows_per_leaf=p["min_data_in_leaf"], seed=42)
+        params = Mo.leaf_floor(Mo.with_budget(params, rounds), int(n_train * 0.8))
+        cv = Mo.cross_validate(spark, matrix, folds, params, patience, stop_on="mean", space=space)
+        b = cv.stops.first()
+        return int(b["best_round"]), (float(b["best_auc"]) if b["best_auc"] is not None else None)
+
+    return objective
+
+
+def _finish_search(spark, trials: DataFrame, purpose: str) -> DataFrame:
+    from riskframe.plans.matrix import write_table
+    written = write_table(spark, trials, purpose)
+    best = written.orderBy("rank").first()
+    _log(f"{purpose}: best trial {best['trial']} AUC {best['score']} at {best['n_estimators']} rounds")
+    return written.orderBy("rank").drop("rank")
+
+
+def grid_search(spark: SparkSession, data_dir: str, max_evals: int = 5,
+                rounds: int | None = SEARCH_ROUNDS) -> DataFrame:
+    """The first grid points scored by stratified five-fold AUC (patience 100), best first."""
+    from riskframe.plans import tuning as Tu
+    objective = search_objective(spark, _training(spark, data_dir), True, 100, rounds)
+    return _finish_search(spark, Tu.grid_search(spark, objective, max_evals), "grid-search-trials")
+
+
+def tpe_search(spark: SparkSession, data_dir: str, max_evals: int = 5, warmup: int = 2,
+               rounds: int | None = SEARCH_ROUNDS) -> DataFrame:
+    """Seeded tree-structured density search, five-fold AUC with patience 200, best first."""
+    from riskframe.plans import tuning as Tu
+    objective = search_objective(spark, _training(spark, data_dir), False, 200, rounds)
+    return _finish_search(spark, Tu.tpe_search(spark, objective, max_evals, warmup), "tpe-search-trials")
+
+
+def bayesian_search(spark: SparkSession, data_dir: str, init_points: int = 2, n_iter: int = 10,
+                    rounds: int | None = SEARCH_ROUNDS) -> DataFrame:
+    """Gaussian-process search (2 random + 10 guided points), five-fold AUC, best first."""
+    from riskframe.plans import tuning as Tu
+    objective = search_objective(spark, _training(spark, data_dir), False, 200, rounds)
+    return _finish_search(spark, Tu.bayesian_search(spark, objective, init_points, n_iter),
+                          "bayesian-search-trials")
