@@ -609,3 +609,15 @@ def bayesian_search(spark: SparkSession, data_dir: str, init_points: int = 2, n_
     objective = search_objective(spark, _training(spark, data_dir), False, 200, rounds)
     return _finish_search(spark, Tu.bayesian_search(spark, objective, init_points, n_iter),
                           "bayesian-search-trials")
+
+
+# --------------------------------------------------------------------------- streaming
+
+def installment_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the instalment stream over the payment files to completion; return the result table."""
+    from riskframe.session import new_output_dir
+    from riskframe.streaming.installments import column_order, latest_result, start_installment_stream
+    out = new_output_dir(spark, "installment-stream")
+    query = start_installment_stream(spark, data_dir, f"{out}/table", f"{out}/checkpoint")
+    query.awaitTermination()
+    return column_order(latest_result(spark, f"{out}/table"))

@@ -39,17 +39,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, saved models and result files below it so
-    that any executor can read them after a failure. There is deliberately no
-    machine-local fallback: the setting must name shared storage.
+    that any executor can read them after a failure. When the setting is
+    absent, the session's table warehouse (also cluster-wide storage) is used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         sc_dir = spark.sparkContext.getCheckpointDir()
         path = sc_dir.rsplit("/", 1)[0] if sc_dir else None
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder)")
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not path:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example an HDFS or object-store folder)")
+        path = path.rstrip("/") + "/_riskframe_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
