@@ -79,8 +79,8 @@ def decode_grid(positions: DataFrame, position: str = "position", grid: list[Axi
         strides.append(s)
         s *= axis.size
     strides.reverse()
-    p = F.col(position).cast("long")
-    cols = [axis.value(F.pmod(F.floor(p / F.lit(stride)).cast("long"), F.lit(axis.size))).alias(axis.name)
+    p = f"CAST(`{position}` AS BIGINT)"
+    cols = [axis.value(F.expr(f"pmod({p} div {stride}L, {axis.size}L)")).alias(axis.name)
             for axis, stride in zip(grid, strides)]
     return positions.select("*", *cols)
 
