@@ -389,7 +389,7 @@ def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # Round budget of the model jobs. The presets allow thousands of rounds; MLlib
 # builds trees one after another, so the jobs cap the count and keep every
 # other preset setting. Pass ``rounds=None`` to run a preset in full.
-MODEL_ROUNDS = 20
+MODEL_ROUNDS = 10
 NETWORK_ITERATIONS = 50
 
 
@@ -549,7 +549,7 @@ def mlp_submission_run(spark: SparkSession, data_dir: str, iterations: int = NET
 
 # --------------------------------------------------------------------------- parameter search
 
-SEARCH_ROUNDS = 10
+SEARCH_ROUNDS = 5
 
 
 def search_objective(spark: SparkSession, matrix: DataFrame, stratified: bool, patience: int,
