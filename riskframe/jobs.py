@@ -562,16 +562,17 @@ def search_objective(spark: SparkSession, matrix: DataFrame, stratified: bool, p
     from riskframe.operators.folds import kfold_assign as kf
     from riskframe.plans import models as Mo
     folds = _stratified_folds(matrix, "label") if stratified else kf(matrix.select("SK_ID_CURR"))
-    folds = folds.select("SK_ID_CURR", "fold").persist()
+    folds = folds.select("SK_ID_CURR", "fold")
     n_train = matrix.count()
     space = Mo.fit_feature_space(matrix, matrix)
+    prepared = Mo.prepare(spark, matrix, folds, space)
 
     def objective(p: dict) -> tuple[int, float]:
         params = Mo.BoostParams(rounds=10000, learning_rate=p["learning_rate"], max_depth=8,
                                 num_leaves=p["num_leaves"], subsample=p["subsample"],
                                 colsample=p["colsample_bytree"], min_rows_per_leaf=p["min_data_in_leaf"], seed=42)
         params = Mo.leaf_floor(Mo.with_budget(params, rounds), int(n_train * 0.8))
-        cv = Mo.cross_validate(spark, matrix, folds, params, patience, stop_on="mean", space=space)
+        cv = Mo.cross_validate(spark, prepared, folds, params, patience, stop_on="mean", space=space)
         b = cv.stops.first()
         return int(b["best_round"]), (float(b["best_auc"]) if b["best_auc"] is not None else None)
 
