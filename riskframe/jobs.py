@@ -556,8 +556,9 @@ def search_objective(spark: SparkSession, matrix: DataFrame, stratified: bool, p
                      rounds: int | None = SEARCH_ROUNDS):
     """Cross-validated AUC of one parameter set on a written training matrix.
 
-    L1/L2 weights, child weight and split gain have no MLlib counterpart; they
-    are recorded in the trial table but do not change the fit.
+    The child weight becomes a leaf-row minimum through the base-rate Hessian;
+    L1/L2 weights and split gain have no MLlib counterpart and are recorded in
+    the trial table only.
     """
     from riskframe.operators.folds import kfold_assign as kf
     from riskframe.plans import models as Mo
@@ -570,7 +571,8 @@ def search_objective(spark: SparkSession, matrix: DataFrame, stratified: bool, p
     def objective(p: dict) -> tuple[int, float]:
         params = Mo.BoostParams(rounds=10000, learning_rate=p["learning_rate"], max_depth=8,
                                 num_leaves=p["num_leaves"], subsample=p["subsample"],
-                                colsample=p["colsample_bytree"], min_rows_per_leaf=p["min_data_in_leaf"], seed=42)
+                                colsample=p["colsample_bytree"], min_rows_per_leaf=p["min_data_in_leaf"],
+                                min_child_weight=p["min_child_weight"], seed=42)
         params = Mo.leaf_floor(Mo.with_budget(params, rounds), int(n_train * 0.8))
         cv = Mo.cross_validate(spark, prepared, folds, params, patience, stop_on="mean", space=space)
         b = cv.stops.first()
