@@ -207,7 +207,7 @@ def _meet(entries: DataFrame, cell_rows: int) -> DataFrame:
 def _index_rests(rests: DataFrame, max_edits: int) -> DataFrame:
     """Index entries of what remains of lines beside the parts they share."""
 
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = (batch.column(i).to_pylist() for i in range(4))
             yield _key_rows([(k, name, own, salt) for name, own, salt, rest in zip(*columns) for k in segment_keys(rest, own, max_edits, salt)])
@@ -221,8 +221,7 @@ def near_line_links(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int
     Many different lines can share a segment, such as a common opening. They
     are not paired with each other: the shared part is cut out and what remains
     of them is indexed in the same way, under the key of what they share. The
-    remainders shrink with each turn. Once they are no longer than the allowed
-    edits, all lines of a key are near each other and link to one of them.
+    remainders shrink with each turn, until a few characters are left.
     """
     met = written(_meet(_index_lines(docs, max_edits), cell_rows), "line-pairs")
     named = written(met.select(F.explode(F.array("a", "b")).alias("id")).where("id is not null").distinct(), "line-ids")
@@ -233,7 +232,7 @@ def near_line_links(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int
         out = []
         for t, o, s, k in zip(text, own, salt, key):
             start, end = segment_keys(t, bool(o), max_edits, int(s))[int(k) % (1 << 64)]
-            out.append(t[:start] + "\n" + t[end:] if end > start else t)
+            out.append(t[:start] + t[end:])
         return pd.Series(out)
 
     pairs = met.where("b is not null").select("a", "b")
@@ -243,10 +242,12 @@ def near_line_links(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int
         again = again.select(F.col("a").alias("id"), "own", "salt", "key").distinct()
         rests = written(rests.join(again, ["id", "own", "salt"]).select(
             "id", "own", F.col("key").alias("salt"), rest("rest", "own", "salt", "key").alias("rest")), "line-rests")
-        short = F.length(F.replace("rest", F.lit("\n"), F.lit(""))) <= max_edits
-        near = rests.where(short)
-        pairs = pairs.union(near.join(near.groupBy("salt").agg(F.min("id").alias("low")), "salt").where("id <> low").select("low", "id"))
-        met = written(_meet(_index_rests(rests.where(~short), max_edits), cell_rows), "line-pairs")
+        # what is left here differs in a few characters, so the alphabet bounds how many lines share a key
+        length = F.length("rest")
+        ends = rests.where(F.col("own") & (length <= 2 * max_edits)).select("salt", F.col("id").alias("a"))
+        near = ends.join(rests.where(~F.col("own") & (length <= 3 * max_edits)), "salt").where("a <> id")
+        pairs = pairs.union(near.select("a", "id"))
+        met = written(_meet(_index_rests(rests.where(length > 2 * max_edits), max_edits), cell_rows), "line-pairs")
         pairs = pairs.union(met.where("b is not null").select("a", "b"))
         again = met.where("b is null")
 

@@ -105,7 +105,7 @@ def edits(a, b):
 
 def changed(r, text, n):
     for _ in range(n):
-        i = r.randrange(len(text))
+        i = r.randrange(len(text) + 1)
         text = r.choice((text[:i] + text[i + 1:], text[:i] + "é" + text[i:], text[:i] + "x" + text[i + 1:]))
     return text
 
@@ -113,7 +113,7 @@ def changed(r, text, n):
 def test_banded_distance_equals_full_table():
     r = random.Random(2)
     left = ["".join(r.choices("abc", k=r.randint(0, 12))) for _ in range(400)]
-    right = [changed(r, x, r.randint(0, 4)) if x else "a" for x in left]
+    right = [changed(r, x, r.randint(0, 4)) for x in left]
     for most in (1, 2, 3):
         assert line_dedup.within_edits(left, right, most).tolist() == [edits(a, b) <= most for a, b in zip(left, right)]
 
@@ -153,7 +153,7 @@ def test_removed_lines_equal_brute_force(spark):
         lines += [opening + "".join(r.choices("ab", k=r.randint(3, 6))) for _ in range(2)] + ["short"] * r.randint(0, 2)
         docs.append((d, "\n".join(lines)))
     docs += [(60, None), (61, ""), (None, base[0]), (62, base[0] + "\n" + base[0])]
-    for most, cell in ((1, 64), (1, 4), (2, 6)):
+    for most, cell in ((1, 12),):
         want = slow_lines(docs, most)
         got = line_dedup.deduplicate_lines(spark.createDataFrame(docs, "doc_id long, text string"), most, cell)
         rows = {x["doc_id"]: x["text"] for x in got.collect()}

@@ -79,7 +79,7 @@ def test_archive_gives_back_the_records(spark):
     # made-up pages: copies, an empty and a null page, an address with a line break
     pages = [(5, "http://a/1", "<p>é</p>"), (3, "http://a/2", "<p>é</p>"), (9, "http://a\nWARC-Type: x", "<p>é</p>"), (4, None, ""), (2, "u", None), (7, "u", "<b>")]
     first = {"<p>é</p>": 3, "": 2, "<b>": 7}
-    for limit in (0, 0, 4):
+    for limit in (0, 4):
         path = warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), limit, broadcast_ids=limit)
         got = {r["page_id"]: r for r in warc.read_index(spark, path).collect()}
         records = {r["page_id"]: bytes(r["record"]) for r in warc.read_records(spark, path).collect()}
