@@ -37,7 +37,8 @@ def difference(a, b) -> Column:
 
 def positive_part(x) -> Column:
     """``x`` when positive, else 0; a null ``x`` also gives 0."""
-    return F.coalesce(F.greatest(col(x).cast("double"), F.lit(0.0)), F.lit(0.0))
+    c = col(x).cast("double")
+    return F.when(c > 0, c).otherwise(F.lit(0.0))
 
 
 def floor_at(x, floor: float = 0) -> Column:

@@ -386,11 +386,7 @@ def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- models
 
-# Round budget of the model jobs. The presets allow thousands of rounds; MLlib
-# builds trees one after another, so the jobs cap the count and keep every
-# other preset setting. Pass ``rounds=None`` to run a preset in full.
-MODEL_ROUNDS = 10
-NETWORK_ITERATIONS = 50
+NETWORK_ITERATIONS = 100  # L-BFGS steps
 
 
 def _log(msg: str) -> None:
@@ -406,10 +402,10 @@ def _training(spark, data_dir):
     return training_matrix(spark, data_dir)
 
 
-def gbt_train_predict(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+def gbt_train_predict(spark: SparkSession, data_dir: str, params=None) -> DataFrame:
     """One boosted-tree model (ensemble preset, seed 42) fitted on all training applicants; test scores."""
     from riskframe.plans import models as Mo
-    return Mo.fit_and_score(spark, _matrix(spark, data_dir), Mo.with_budget(Mo.ENSEMBLE_PRESET, rounds))
+    return Mo.fit_and_score(spark, _matrix(spark, data_dir), params or Mo.ENSEMBLE_PRESET)
 
 
 def _stratified_folds(matrix: DataFrame, label: str) -> DataFrame:
@@ -417,42 +413,42 @@ def _stratified_folds(matrix: DataFrame, label: str) -> DataFrame:
     return skf(matrix.select("SK_ID_CURR", F.col(label).alias("__y")).where(F.col("__y").isNotNull()), "__y")
 
 
-def _oof(spark, data_dir, rounds):
+def _oof(spark, data_dir, params):
     from riskframe.plans import models as Mo
     matrix = _training(spark, data_dir)
     folds = _stratified_folds(matrix, "label")
-    return Mo.cross_validate(spark, matrix, folds, Mo.with_budget(Mo.CV_PRESET, rounds), Mo.CV_PATIENCE)
+    return Mo.cross_validate(spark, matrix, folds, params or Mo.CV_PRESET, Mo.CV_PATIENCE)
 
 
-def oof_predictions(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+def oof_predictions(spark: SparkSession, data_dir: str, params=None) -> DataFrame:
     """Every training applicant scored by the fold model that did not see it."""
-    return _oof(spark, data_dir, rounds).oof
+    return _oof(spark, data_dir, params).oof
 
 
-def feature_importance(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, params=None) -> DataFrame:
     """Split counts per feature and fold of the out-of-fold models."""
-    return _oof(spark, data_dir, rounds).importance.select("feature", "fold", "importance")
+    return _oof(spark, data_dir, params).importance.select("feature", "fold", "importance")
 
 
-def seed_ensemble(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+def seed_ensemble(spark: SparkSession, data_dir: str, params=None) -> DataFrame:
     """Test scores of five seeded boosted-tree models and their mean."""
     from riskframe.plans import models as Mo
-    return Mo.seed_ensemble(spark, _matrix(spark, data_dir), Mo.with_budget(Mo.ENSEMBLE_PRESET, rounds))
+    return Mo.seed_ensemble(spark, _matrix(spark, data_dir), params or Mo.ENSEMBLE_PRESET)
 
 
-def cv_score(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+def cv_score(spark: SparkSession, data_dir: str, params=None) -> DataFrame:
     """Five-fold mean AUC by round for the cross-validation preset: best round and score."""
     from riskframe.operators.folds import kfold_assign as kf
     from riskframe.plans import models as Mo
     from riskframe.plans.matrix import write_table
     matrix = _training(spark, data_dir)
     best, score, curves = Mo.cv_score(spark, matrix, kf(matrix.select("SK_ID_CURR")),
-                                      Mo.with_budget(Mo.CV_PRESET, rounds), Mo.CV_PATIENCE)
+                                      params or Mo.CV_PRESET, Mo.CV_PATIENCE)
     write_table(spark, curves, "cv-curves")
     return spark.createDataFrame([(best, score)], "n_estimators int, score double")
 
 
-def gbt_cv_run(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+def gbt_cv_run(spark: SparkSession, data_dir: str, params=None) -> DataFrame:
     """Cross-validated boosted trees on all training applicants, with reports.
 
     Writes the fold and pooled AUC, the importance table and the top 40
@@ -463,7 +459,7 @@ def gbt_cv_run(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_RO
     from riskframe.plans.matrix import write_table
     matrix = _matrix(spark, data_dir).where(F.col("TARGET").isNotNull()).withColumnRenamed("TARGET", "label")
     cv = Mo.cross_validate(spark, matrix, _stratified_folds(matrix, "label"),
-                           Mo.with_budget(Mo.CV_PRESET, rounds), Mo.CV_PATIENCE)
+                           params or Mo.CV_PRESET, Mo.CV_PATIENCE)
     oof = write_table(spark, cv.oof, "gbt-cv-oof")
     fold_auc = Me.roc_auc(oof, groups=["fold"]).withColumn("fold", F.col("fold").cast("string"))
     pooled = Me.roc_auc(oof).select(F.lit("all").alias("fold"), "n", "positives", "auc")
@@ -484,12 +480,12 @@ def top_features(importance: DataFrame, k: int = 40) -> DataFrame:
         Window.orderBy(F.desc("importance"), F.asc("feature"))).cast("int")).select("rank", "feature", "importance")
 
 
-def gbt_submission_run(spark: SparkSession, data_dir: str, rounds: int | None = MODEL_ROUNDS) -> DataFrame:
+def gbt_submission_run(spark: SparkSession, data_dir: str, params=None) -> DataFrame:
     """Five-seed ensemble scores for every test applicant, written as a headed CSV score file."""
     from riskframe.plans import models as Mo
     from riskframe.session import new_output_dir
     from riskframe.sources.files import read_scores, write_scores
-    scores = Mo.seed_ensemble(spark, _matrix(spark, data_dir), Mo.with_budget(Mo.ENSEMBLE_PRESET, rounds))
+    scores = Mo.seed_ensemble(spark, _matrix(spark, data_dir), params or Mo.ENSEMBLE_PRESET)
     path = write_scores(scores, new_output_dir(spark, "gbt-submission"))
     _log(f"score file written to {path}")
     return read_scores(spark, path)
@@ -547,13 +543,34 @@ def mlp_submission_run(spark: SparkSession, data_dir: str, iterations: int = NET
     return read_scores(spark, path)
 
 
-# --------------------------------------------------------------------------- parameter search
+def brief_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores of one boosted-tree model after short training: a first look before the long presets."""
+    from riskframe.plans import models as Mo
+    return gbt_train_predict(spark, data_dir, Mo.BRIEF_PRESET)
+
+
+def brief_oof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold scores of all training applicants after short training."""
+    from riskframe.plans import models as Mo
+    return oof_predictions(spark, data_dir, Mo.BRIEF_PRESET)
+
+
+def brief_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the fold models of a short training split on, and how often."""
+    from riskframe.plans import models as Mo
+    return feature_importance(spark, data_dir, Mo.BRIEF_PRESET)
+
+
+def brief_cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best round and mean AUC of a short cross-validation."""
+    from riskframe.plans import models as Mo
+    return cv_score(spark, data_dir, Mo.BRIEF_PRESET)
 
-SEARCH_ROUNDS = 5
 
+# --------------------------------------------------------------------------- parameter search
 
 def search_objective(spark: SparkSession, matrix: DataFrame, stratified: bool, patience: int,
-                     rounds: int | None = SEARCH_ROUNDS):
+                     rounds: int = 10000):
     """Cross-validated AUC of one parameter set on a written training matrix.
 
     The child weight becomes a leaf-row minimum through the base-rate Hessian;
@@ -564,16 +581,14 @@ def search_objective(spark: SparkSession, matrix: DataFrame, stratified: bool, p
     from riskframe.plans import models as Mo
     folds = _stratified_folds(matrix, "label") if stratified else kf(matrix.select("SK_ID_CURR"))
     folds = folds.select("SK_ID_CURR", "fold")
-    n_train = matrix.count()
     space = Mo.fit_feature_space(matrix, matrix)
     prepared = Mo.prepare(spark, matrix, folds, space)
 
     def objective(p: dict) -> tuple[int, float]:
-        params = Mo.BoostParams(rounds=10000, learning_rate=p["learning_rate"], max_depth=8,
+        params = Mo.BoostParams(rounds=rounds, learning_rate=p["learning_rate"], max_depth=8,
                                 num_leaves=p["num_leaves"], subsample=p["subsample"],
                                 colsample=p["colsample_bytree"], min_rows_per_leaf=p["min_data_in_leaf"],
                                 min_child_weight=p["min_child_weight"], seed=42)
-        params = Mo.leaf_floor(Mo.with_budget(params, rounds), int(n_train * 0.8))
         cv = Mo.cross_validate(spark, prepared, folds, params, patience, stop_on="mean", space=space)
         b = cv.stops.first()
         return int(b["best_round"]), (float(b["best_auc"]) if b["best_auc"] is not None else None)
@@ -590,7 +605,7 @@ def _finish_search(spark, trials: DataFrame, purpose: str) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, data_dir: str, max_evals: int = 5,
-                rounds: int | None = SEARCH_ROUNDS) -> DataFrame:
+                rounds: int = 10000) -> DataFrame:
     """The first grid points scored by stratified five-fold AUC (patience 100), best first."""
     from riskframe.plans import tuning as Tu
     objective = search_objective(spark, _training(spark, data_dir), True, 100, rounds)
@@ -598,7 +613,7 @@ def grid_search(spark: SparkSession, data_dir: str, max_evals: int = 5,
 
 
 def tpe_search(spark: SparkSession, data_dir: str, max_evals: int = 5, warmup: int = 2,
-               rounds: int | None = SEARCH_ROUNDS) -> DataFrame:
+               rounds: int = 10000) -> DataFrame:
     """Seeded tree-structured density search, five-fold AUC with patience 200, best first."""
     from riskframe.plans import tuning as Tu
     objective = search_objective(spark, _training(spark, data_dir), False, 200, rounds)
@@ -606,7 +621,7 @@ def tpe_search(spark: SparkSession, data_dir: str, max_evals: int = 5, warmup: i
 
 
 def bayesian_search(spark: SparkSession, data_dir: str, init_points: int = 2, n_iter: int = 10,
-                    rounds: int | None = SEARCH_ROUNDS) -> DataFrame:
+                    rounds: int = 10000) -> DataFrame:
     """Gaussian-process search (2 random + 10 guided points), five-fold AUC, best first."""
     from riskframe.plans import tuning as Tu
     objective = search_objective(spark, _training(spark, data_dir), False, 200, rounds)
@@ -614,6 +629,25 @@ def bayesian_search(spark: SparkSession, data_dir: str, init_points: int = 2, n_
                           "bayesian-search-trials")
 
 
+# --------------------------------------------------------------------------- monitoring
+
+def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How outside credits move between payment statuses from one month to the next.
+
+    A step joins a month to the month right after it; gaps are not bridged and
+    repeated rows count once. ``share`` is among the steps with the same start.
+    """
+    from pyspark.sql import Window
+    months = read_table(spark, data_dir, "bureau_balance").groupBy("SK_ID_BUREAU", "MONTHS_BALANCE").agg(F.min("STATUS").alias("from_status"))
+    following = Window.partitionBy("SK_ID_BUREAU").orderBy("MONTHS_BALANCE")
+    steps = months.select("SK_ID_BUREAU", "from_status", F.lead("from_status").over(following).alias("to_status"),
+                          (F.lead("MONTHS_BALANCE").over(following) - F.col("MONTHS_BALANCE")).alias("gap")).where("gap = 1")
+    # first per credit, so that distinct credits need no second shuffle of all steps
+    by_credit = steps.groupBy("SK_ID_BUREAU", "from_status", "to_status").agg(F.count("*").alias("n"))
+    pairs = by_credit.groupBy("from_status", "to_status").agg(F.sum("n").alias("steps"), F.count("*").alias("credits"))
+    return pairs.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("from_status")))
+
+
 # --------------------------------------------------------------------------- streaming
 
 def installment_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import col
 
-# A side at or under this many rows may be broadcast; larger sides are shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def attach_rollup(df: DataFrame, rollup: DataFrame, key: str) -> DataFrame:
@@ -27,13 +25,6 @@ def row_counts(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.where(col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def semi_join_small(df: DataFrame, keys: DataFrame, on: str | Sequence[str],
-                    limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Rows of ``df`` whose key appears in ``keys``.
-
-    ``keys`` is broadcast only after its row count is checked against
-    ``limit``; a larger key set goes through a shuffled semi join.
-    """
-    n = keys.count()
-    side = F.broadcast(keys) if n <= limit else keys
-    return df.join(side, on, "left_semi")
+def semi_join_small(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key appears in ``keys``; Spark broadcasts the keys if it finds them small."""
+    return df.join(keys, on, "left_semi")

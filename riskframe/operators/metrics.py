@@ -55,12 +55,11 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label",
     offsets = totals.withColumn("__off", F.coalesce(F.sum("__rneg").over(
         Window.partitionBy(*g).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     keys = g + ["__range"]
-    joined = ranged.join(F.broadcast(offsets.select(*keys, "__off")), keys) if g else \
-        ranged.join(F.broadcast(offsets.select("__range", "__off")), "__range")
+    joined = ranged.join(offsets.select(*keys, "__off"), keys)
     below = F.coalesce(F.sum("__neg").over(Window.partitionBy(*keys).orderBy("__s")
                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     credit = joined.withColumn("__credit", F.col("__pos") * (F.col("__off") + below + F.col("__neg") / 2.0))
-    agg = credit.groupBy(*g).agg(F.sum("__cnt").alias("n"), F.sum("__pos").alias("positives"),
+    agg = credit.groupBy(*g).agg(F.coalesce(F.sum("__cnt"), F.lit(0)).alias("n"), F.coalesce(F.sum("__pos"), F.lit(0)).alias("positives"),
                                  F.sum("__neg").alias("__N"), F.sum("__credit").alias("__c"))
     auc = F.when((F.col("positives") > 0) & (F.col("__N") > 0),
                  F.col("__c") / (F.col("positives") * F.col("__N")))
@@ -85,7 +84,7 @@ def roc_auc_binned(df: DataFrame, score: str = "score", label: str = "label",
     below = F.coalesce(F.sum("__neg").over(Window.partitionBy(*g).orderBy("__range")
                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     credit = per.withColumn("__credit", F.col("__pos") * (below + F.col("__neg") / 2.0))
-    agg = credit.groupBy(*g).agg(F.sum("__cnt").alias("n"), F.sum("__pos").alias("positives"),
+    agg = credit.groupBy(*g).agg(F.coalesce(F.sum("__cnt"), F.lit(0)).alias("n"), F.coalesce(F.sum("__pos"), F.lit(0)).alias("positives"),
                                  F.sum("__neg").alias("__N"), F.sum("__credit").alias("__c"))
     auc = F.when((F.col("positives") > 0) & (F.col("__N") > 0),
                  F.col("__c") / (F.col("positives") * F.col("__N")))
@@ -137,7 +136,3 @@ def best_round(curves: DataFrame, patience: int, metric: str = "auc", round_col:
 def mean_curve(curves: DataFrame, metric: str = "auc", round_col: str = "round") -> DataFrame:
     """Average a per-fold metric curve over folds, round by round."""
     return curves.groupBy(round_col).agg(F.avg(col(metric)).alias(metric))
-
-
-def auc_column(df: DataFrame, score: Column, label: Column) -> DataFrame:
-    return df.select(score.alias("score"), label.alias("label"))

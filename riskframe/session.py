@@ -39,8 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, saved models and result files below it so
-    that any executor can read them after a failure. When the setting is
-    absent, the session's table warehouse (also cluster-wide storage) is used.
+    that any executor can read them after a failure. A local
+    session without the setting uses its table warehouse; a cluster needs it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -48,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
         path = sc_dir.rsplit("/", 1)[0] if sc_dir else None
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not path:
+        if not path or not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "(for example an HDFS or object-store folder)")

@@ -65,7 +65,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, clean_nan: bool =
     if name in SCHEMAS:
         df = apply_schema(df, SCHEMAS[name], name)
     return nan_to_null(df) if clean_nan else df
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]

@@ -91,13 +91,13 @@ def upsert_sink(table_dir: str):
 
 
 def start_installment_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                             glob: str = "installments_payments*.parquet", files_per_batch: int | None = None,
+                             glob: str = "installments_payments{,_[0-9]*}.parquet", files_per_batch: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
-    """Start the stream over Parquet files of payment rows appearing in ``source_dir``."""
-    reader = spark.readStream.schema(SCHEMAS["installments_payments"]).option("pathGlobFilter", glob)
+    """Start the stream over payment rows that appear in ``source_dir``, in Parquet files or folders of part files."""
+    reader = spark.readStream.schema(SCHEMAS["installments_payments"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    payments = nan_to_null(reader.parquet(source_dir))
+    payments = nan_to_null(reader.parquet(f"{source_dir.rstrip('/')}/{glob}"))
     writer = (streaming_aggregates(payments).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(upsert_sink(table_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -42,3 +42,11 @@ def test_stream_restart_matches_batch(spark, odd):
     for a, b in zip(got, want):
         for x, y in zip(a, b):
             assert x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(y)))
+
+
+def test_stream_reads_a_folder_of_part_files(spark, odd, tmp_path):
+    from riskframe import jobs
+    table = read_table(spark, odd, "installments_payments", clean_nan=False).limit(3000)
+    table.repartition(3).write.parquet(f"{tmp_path}/installments_payments.parquet")
+    streamed = jobs.installment_features_stream(spark, str(tmp_path))
+    assert streamed.count() == jobs.installment_features(spark, str(tmp_path)).count() > 0
