@@ -495,10 +495,12 @@ def _network_inputs(spark, matrix: DataFrame, label: str):
     """Impute by training medians and standardise every feature; returns train, test, width."""
     from riskframe.operators.preprocess import exact_medians, fit_scaler, impute, scale
     from riskframe.plans import models as Mo
-    space = Mo.fit_feature_space(matrix, exclude=Mo.NOT_FEATURES + (label,))
+    from riskframe.plans.matrix import write_table
+    space =Mo.fit_feature_space(matrix, exclude=Mo.NOT_FEATURES + (label,))
     names = [f"f{i}" for i in range(len(space.features))]
-    flat = matrix.select("SK_ID_CURR", F.col(label).alias("__y"),
-                         *[e.alias(n) for e, n in zip(space.exprs(), names)])
+    values = matrix.select("SK_ID_CURR", F.col(label).alias("__y"), space.values().alias("values"))
+    flat = write_table(spark, values.select("SK_ID_CURR", "__y", *[F.col("values")[i].alias(n) for i, n in enumerate(names)]),
+                       "network-features")
     train = flat.where(F.col("__y").isNotNull())
     fills = exact_medians(train, names)
     kept = [n for n in names if n in fills]

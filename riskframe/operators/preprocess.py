@@ -4,26 +4,26 @@ Fitting produces one small row of statistics per column (medians, means,
 deviations); applying them is a projection. Only those statistics reach the
 driver.
 
-The exact median does not gather a column in one place. An approximate
-quantile pass with a guaranteed rank error brackets the two middle order
-statistics in a narrow value band; the job then counts the values below
-the band and ranks only the distinct values inside it, per column.
+The exact median does not gather a column in one place. Approximate quantiles
+with a guaranteed rank error propose values near the middle; counting what lies
+below them shows whether one of them is the median or between which two it
+lies, and the search goes on there. Every pass is one aggregate over many
+columns, and each leaves a tiny share of the values before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import col
 
-# Rank error of the bracketing pass is 1 / ACCURACY of n; the band spans
-# +-BAND of n around the middle, which is wider, so the true median is
-# always inside it.
+# Rank error of an approximate quantile is 1 / ACCURACY of the rows.
 ACCURACY = 10_000
-BAND = 0.002
+# Columns whose statistics one aggregate computes.
+COLUMNS_PER_PASS = 50
 
 
 def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,35 +37,48 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 
     For an even count the median is the mean of the two middle values.
     """
-    if not columns:
-        return {}
-    long = _long(df, columns)
-    lo_q, hi_q = 0.5 - BAND, 0.5 + BAND
-    bounds = (long.groupBy("column")
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx("value", [lo_q, hi_q], ACCURACY).alias("q"))
-              .select("column", "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi")))
-    tagged = long.join(F.broadcast(bounds), "column")
-    below = (tagged.where(F.col("value") < F.col("lo"))
-             .groupBy("column").agg(F.count(F.lit(1)).alias("below")))
-    band = (tagged.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt")))
-    ranked = (band.join(F.broadcast(bounds.select("column", "n")), "column")
-              .join(F.broadcast(below), "column", "left")
-              .withColumn("start", F.coalesce(F.col("below"), F.lit(0)) + F.coalesce(F.sum("cnt").over(
-                  Window.partitionBy("column").orderBy("value")
-                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("end", F.col("start") + F.col("cnt")))
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.floor(F.col("n") / 2)
-    hits = ranked.where(((F.col("start") <= k1) & (k1 < F.col("end")))
-                        | ((F.col("start") <= k2) & (k2 < F.col("end"))))
-    med = hits.groupBy("column").agg(
-        F.first(F.col("n")).alias("n"),
-        F.max_by("value", F.when((F.col("start") <= k1) & (k1 < F.col("end")), 1).otherwise(0)).alias("v1"),
-        F.max_by("value", F.when((F.col("start") <= k2) & (k2 < F.col("end")), 1).otherwise(0)).alias("v2"))
-    rows = med.select("column", ((F.col("v1") + F.col("v2")) / 2).alias("median")).collect()
-    return {r["column"]: r["median"] for r in rows}
+    medians: dict[str, float] = {}
+    for at in range(0, len(columns), COLUMNS_PER_PASS):
+        medians |= _exact_medians(df, columns[at:at + COLUMNS_PER_PASS])
+    return medians
+
+
+def _exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    values = {c: col(c).cast("double") for c in columns}
+    sizes = df.agg(*[F.count(v) for v in values.values()]).first()
+    # per column: the rank sought, and the values (exclusive) and ranks between which it lies
+    search = {c: ((n - 1) // 2, None, None, 0, n) for c, n in zip(columns, sizes) if n}
+    lower, upto = {}, {}
+    while search:
+        near = []
+        for c, (rank, low, high, first, end) in search.items():
+            inside = F.lit(True)
+            if low is not None:
+                inside &= values[c] > low
+            if high is not None:
+                inside &= values[c] < high
+            middle = (rank - first + 0.5) / (end - first)
+            shares = [max(0.0, middle - 2 / ACCURACY), middle, min(1.0, middle + 2 / ACCURACY)]
+            near.append(F.percentile_approx(F.when(inside, values[c]), shares, ACCURACY))
+        pivots = {c: sorted(set(found)) for c, found in zip(search, df.agg(*near).first())}
+        counts = iter(df.agg(*[F.count_if(test) for c, ps in pivots.items() for p in ps
+                               for test in (values[c] < p, values[c] <= p)]).first())
+        for c, ps in pivots.items():
+            rank, low, high, first, end = search.pop(c)
+            for p in ps:
+                below, through = next(counts), next(counts)
+                if below <= rank < through:
+                    lower[c], upto[c] = p, through
+                elif through <= rank:
+                    low, first = p, through
+                elif below < end:
+                    high, end = p, below
+            if c not in lower:
+                search[c] = (rank, low, high, first, end)
+    # an even count whose middle falls between two different values
+    split = [c for c, n in zip(columns, sizes) if n and upto[c] <= n // 2]
+    upper = df.agg(*[F.min(F.when(values[c] > lower[c], values[c])) for c in split]).first() if split else ()
+    return lower | {c: (lower[c] + u) / 2 for c, u in zip(split, upper)}
 
 
 def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = ACCURACY) -> dict[str, float]:

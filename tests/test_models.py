@@ -99,3 +99,16 @@ def test_tpe_and_gp_searches_are_seeded(spark):
     assert len(g) == 4
     for r in a + g:
         assert 20 <= r["num_leaves"] <= 150 and 5 <= r["min_data_in_leaf"] <= 500
+
+
+def test_vectors_equal_lookups_by_name(spark):
+    df = spark.sql("""select * from values
+        (1L, 2.0D, map('b', 1.0D, 'a', cast(null as double)), 0), (2L, null, map('b', 3.0D, 'a', 4.0D), 1),
+        (3L, 5.0D, map('a', 6.0D), 0), (4L, 7.0D, cast(null as map<string,double>), 1) as t(SK_ID_CURR, x, M, label)""")
+    space = Mo.fit_feature_space(df)
+    rows = {r["SK_ID_CURR"]: r.asDict(recursive=True) for r in df.collect()}
+    assert len(space.fills) == 3 and dict(zip(space.names, space.fills)) == {"x": -3.0, "b": -1.0, "a": 2.0}
+    for r in space.assemble(df).collect():
+        row = rows[r["SK_ID_CURR"]]
+        found = [(row["M"] or {}).get(key) if key else row[column] for _, column, key in space.features]
+        assert list(r["features"]) == [fill if v is None else v for v, fill in zip(found, space.fills)]

@@ -178,3 +178,13 @@ def test_logloss_accuracy(spark):
     r = M.logloss_accuracy(df).first()
     assert r["accuracy"] == 1.0
     assert r["logloss"] == pytest.approx((math.log(2) - math.log(0.9)) / 2)
+
+
+def test_exact_medians_of_many_values_need_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(P, "ACCURACY", 20)
+    df = spark.range(5000).select(
+        F.pmod(F.xxhash64("id"), F.lit(100_003)).cast("double").alias("spread"),
+        F.when(F.col("id") % 7 > 0, F.pmod(F.xxhash64("id"), F.lit(3)).cast("double")).alias("tied"),
+        F.lit(None).cast("double").alias("empty"))
+    rows = df.toPandas()
+    assert P.exact_medians(df, df.columns) == {"spread": rows["spread"].median(), "tied": rows["tied"].median()}
