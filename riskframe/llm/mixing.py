@@ -100,6 +100,8 @@ def mix(sized: DataFrame, quality: Column | str = "quality", seed: int = 17,
         .where("upto > rest").groupBy("source").agg(F.min(F.struct("range", (F.col("rest") - F.col("upto") + F.col("words")).alias("room"))).alias("end"))
     plan = plan.alias("p").join(ends.alias("e"), F.col("p.source").eqNullSafe(F.col("e.source")), "left") \
         .select("p.*", F.col("end.range").alias("end_range"), F.col("end.room").alias("room"))
+    # one row for each source, so every task can hold it and the documents stay where they are
+    plan = F.broadcast(spark.createDataFrame(plan.collect(), plan.schema))
 
     docs = keyed.alias("k").join(plan.alias("p"), F.col("k.source").eqNullSafe(F.col("p.source"))) \
         .select("k.*", "source_size", "target", "epochs", "end_range", "room")
