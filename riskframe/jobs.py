@@ -384,6 +384,31 @@ def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_summary(spark, written)
 
 
+def raw_table_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the load of the raw tables and deliveries rejects, with the columns at fault."""
+    from functools import reduce
+    from riskframe.sources.files import rejected_rows
+    from riskframe.sources.schemas import CREDIT_TABLES
+    from riskframe.sources.tables import table_path
+    inputs = {t: t for t in CREDIT_TABLES} | {f"{t}_delivery": t for t in ("application_train", "bureau", "installments_payments")}
+    return reduce(DataFrame.unionByName, [rejected_rows(spark.read.parquet(table_path(data_dir, name)), table, name)
+                                          for name, table in inputs.items()])
+
+
+# --------------------------------------------------------------------------- loan histories
+
+def application_history_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about the applicant before the day of each earlier application."""
+    from riskframe.plans.loans import history_before_decisions
+    return history_before_decisions(*[_t(spark, data_dir, t) for t in ("previous_application", "bureau", "installments_payments")])
+
+
+def loan_repayment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each loan had due, paid, late and short, with partial payments added up."""
+    from riskframe.plans.loans import repayment_ledger
+    return repayment_ledger(_t(spark, data_dir, "installments_payments"), _t(spark, data_dir, "previous_application"))
+
+
 # --------------------------------------------------------------------------- models
 
 NETWORK_ITERATIONS = 100  # L-BFGS steps

@@ -93,12 +93,16 @@ def share_map(levels: dict[str, list[str]], prefix: str = "", suffix: str = "_ME
     """A ``map<string,double>`` of category shares, one entry per column and level.
 
     Levels come from :func:`riskframe.operators.encode.fit_levels`; every key is
-    present in every row, so the map's key set does not depend on the group.
+    present in every row, so the map's key set does not depend on the group. A
+    stored text ``nan`` counts as missing where missing values have a key.
     """
     entries: list[Column] = []
     for column, values in levels.items():
+        value = col(column)
+        if nan_level and "nan" in values:
+            value, values = F.nullif(value, F.lit("nan")), [v for v in values if v != "nan"]
         for level in list(values) + ([None] if nan_level else []):
-            entries += [F.lit(level_key(column, level, suffix, prefix)), share(column, level)]
+            entries += [F.lit(level_key(column, level, suffix, prefix)), share(value, level)]
     return F.create_map(*entries) if entries else F.create_map().cast("map<string,double>")
 
 

@@ -52,11 +52,14 @@ def indicator_map(levels: dict[str, list[str]], nan_level: bool, source: dict[st
 
     With ``nan_level`` each column also gets ``'<column>_nan'`` (1 when null),
     so every row carries exactly one 1 per column; without it a null row is
-    all zeros. Levels are compared as exact text.
+    all zeros. Levels are compared as exact text. With ``nan_level`` a stored
+    text ``nan`` counts as missing, since both have the same key.
     """
     entries: list[Column] = []
     for column, values in levels.items():
         c = (source or {}).get(column, col(column).cast("string"))
+        if nan_level and "nan" in values:
+            c, values = F.nullif(c, F.lit("nan")), [v for v in values if v != "nan"]
         for level in values:
             entries += [F.lit(f"{column}_{level}"), F.coalesce(c == F.lit(level), F.lit(False)).cast("int")]
         if nan_level:

@@ -7,7 +7,9 @@ next. Score files are written as headed, two-column CSV.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,44 +66,54 @@ def read_scores(spark: SparkSession, path: str, key: str = "SK_ID_CURR", score:
     return read_csv(spark, path, schema, "scores")
 
 
-def _reject_reason(table: str, df: DataFrame):
-    keys = [c for c in df.columns if c.startswith("SK_ID_")]
-    reason = F.lit(None).cast("string")
-    if table == "application_train" and "TARGET" in df.columns:
-        reason = F.when(~F.coalesce(F.col("TARGET").isin(0, 1), F.lit(False)), F.lit("TARGET not 0 or 1"))
-    for k in reversed(keys):
-        reason = F.when(F.col(k).isNull(), F.lit(f"{k} is null")).otherwise(reason)
-    return reason
+def faults(table: str, df: DataFrame) -> Column:
+    """The columns that make a raw row unusable, sorted and joined by commas; empty for a good row.
+
+    These are null ids and, for labelled applicants, a TARGET other than 0 and 1.
+    """
+    wrong = {c: F.col(c).isNull() for c in df.columns if c.startswith("SK_ID_")}
+    if table == "application_train":
+        wrong["TARGET"] = ~F.coalesce(F.col("TARGET").isin(0, 1), F.lit(False))
+    return F.concat_ws(",", *[F.when(wrong[c], F.lit(c)) for c in sorted(wrong)])
+
+
+def _typed(raw: DataFrame, table: str) -> DataFrame:
+    return nan_to_null(apply_schema(raw, SCHEMAS[table], table) if table in SCHEMAS else raw)
+
+
+def rejected_rows(raw: DataFrame, table: str, name: str | None = None) -> DataFrame:
+    """The unusable rows of a raw table, ready for repair: what is wrong, the ids, and the whole row as JSON.
+
+    ``table`` names the rules to follow and ``name`` the input, if it is called otherwise.
+    """
+    df = _typed(raw, table)
+    own = {"LINE_NO": "long", "SK_ID_CURR": "long", "SK_ID_PREV": "long", "SK_ID_BUREAU": "long", "TARGET": "int"}
+    return df.where(faults(table, df) != "").select(
+        F.lit(name or table).alias("table"), faults(table, df).alias("reason"),
+        *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in own.items()],
+        F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}).alias("record"))
 
 
 def ingest_table(spark: SparkSession, raw: DataFrame, table: str, out_dir: str) -> tuple[str, str]:
     """Validate one raw table and write typed rows and rejected rows separately.
 
     The declared schema is applied (a missing declared column raises), NaN
-    becomes null, and a row is rejected when any ``SK_ID_*`` column is null
-    or, for labelled applicants, when TARGET is not 0 or 1. Each row is
-    written exactly once; the frame is persisted so the split reads it once.
+    becomes null, and every row goes to exactly one of the two outputs. See
+    ``faults`` for what rejects a row.
     """
-    typed = nan_to_null(apply_schema(raw, SCHEMAS[table], table)) if table in SCHEMAS else nan_to_null(raw)
-    tagged = typed.withColumn("__reason", _reject_reason(table, typed))
+    df = _typed(raw, table)
     good_path, bad_path = f"{out_dir}/{table}", f"{out_dir}/{table}__rejected"
-    tagged.where(F.col("__reason").isNull()).drop("__reason").write.mode("errorifexists").parquet(good_path)
-    (tagged.where(F.col("__reason").isNotNull())
-     .select(F.lit(table).alias("table"), F.col("__reason").alias("reason"),
-             F.to_json(F.struct(*[F.col(f"`{c}`") for c in typed.columns])).alias("row"))
-     .write.mode("errorifexists").parquet(bad_path))
+    df.where(faults(table, df) == "").write.mode("errorifexists").parquet(good_path)
+    rejected_rows(raw, table).write.mode("errorifexists").parquet(bad_path)
     return good_path, bad_path
 
 
 def ingest_summary(spark: SparkSession, written: dict[str, tuple[str, str]]) -> DataFrame:
-    """``table, rows_read, rows_loaded, rows_rejected`` from the written files."""
+    """``table, rows_read, rows_loaded, rows_rejected`` from the written files, empty tables included."""
     parts = []
-    for table, (good, bad) in written.items():
-        parts.append(spark.read.parquet(good).select(F.lit(table).alias("table"), F.lit(1).alias("ok")))
-        parts.append(spark.read.parquet(bad).select(F.lit(table).alias("table"), F.lit(0).alias("ok")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.groupBy("table").agg(F.count(F.lit(1)).alias("rows_read"),
-                                     F.sum("ok").cast("long").alias("rows_loaded"),
-                                     F.sum(1 - F.col("ok")).cast("long").alias("rows_rejected"))
+    for table, paths in written.items():
+        loaded, rejected = (spark.read.parquet(path).agg(F.count("*").alias("n")) for path in paths)
+        parts += [loaded.select(F.lit(table).alias("table"), F.col("n").alias("loaded"), F.lit(0).cast("long").alias("rejected")),
+                  rejected.select(F.lit(table).alias("table"), F.lit(0).cast("long").alias("loaded"), F.col("n").alias("rejected"))]
+    return reduce(DataFrame.unionByName, parts).groupBy("table").agg(
+        F.sum(F.col("loaded") + F.col("rejected")).alias("rows_read"), F.sum("loaded").alias("rows_loaded"), F.sum("rejected").alias("rows_rejected"))

@@ -188,3 +188,24 @@ def test_exact_medians_of_many_values_need_several_passes(spark, monkeypatch):
         F.lit(None).cast("double").alias("empty"))
     rows = df.toPandas()
     assert P.exact_medians(df, df.columns) == {"spread": rows["spread"].median(), "tied": rows["tied"].median()}
+
+
+def test_stored_text_nan_counts_as_missing(spark):
+    df = spark.createDataFrame([(1, "nan"), (1, None), (1, "a"), (1, "a")], "k int, c string")
+    encoded, levels = E.one_hot(df, ["c"])
+    assert [r["INDICATORS"] for r in encoded.orderBy(F.col("INDICATORS")["c_a"]).collect()] == [{"c_a": 0, "c_nan": 1}] * 2 + [{"c_a": 1, "c_nan": 0}] * 2
+    shares = df.groupBy("k").agg(A.share_map(levels).alias("s")).first()["s"]
+    assert shares == {"c_a_MEAN": 0.5, "c_nan_MEAN": 0.5}
+
+
+def test_unusable_rows_are_listed_with_their_faults(spark, tmp_path):
+    from riskframe.sources.files import ingest_summary, ingest_table, rejected_rows
+    from riskframe.sources.schemas import SCHEMAS
+    empty = spark.createDataFrame([], SCHEMAS["application_train"])
+    rows = spark.createDataFrame([(1, 0), (2, 3), (None, None), (None, 1), (5, 1)], "SK_ID_CURR long, TARGET int")
+    raw = rows.unionByName(empty, allowMissingColumns=True)
+    found = rejected_rows(raw, "application_train", "delivery").collect()
+    assert sorted((r["reason"], r["SK_ID_CURR"], r["TARGET"]) for r in found if r["reason"] != "SK_ID_CURR,TARGET") == [("SK_ID_CURR", None, 1), ("TARGET", 2, 3)]
+    assert len(found) == 3 and all('"AMT_CREDIT":null' in r["record"] and r["table"] == "delivery" for r in found)
+    written = {"full": ingest_table(spark, raw, "application_train", f"{tmp_path}/a"), "empty": ingest_table(spark, empty, "application_train", f"{tmp_path}/b")}
+    assert sorted(tuple(r) for r in ingest_summary(spark, written).collect()) == [("empty", 0, 0, 0), ("full", 5, 2, 3)]
