@@ -112,3 +112,15 @@ def test_vectors_equal_lookups_by_name(spark):
         row = rows[r["SK_ID_CURR"]]
         found = [(row["M"] or {}).get(key) if key else row[column] for _, column, key in space.features]
         assert list(r["features"]) == [fill if v is None else v for v, fill in zip(found, space.fills)]
+
+
+def test_network_inputs_are_imputed_and_scaled(spark):
+    from riskframe import jobs
+    df = spark.sql("""select * from values (1L, 1.0D, map('a', 2.0D), 0), (2L, null, map('a', 4.0D), 1), (3L, 5.0D, null, 0),
+        (4L, 3.0D, map('a', 6.0D), cast(null as int)) as t(SK_ID_CURR, x, M, TARGET)""")
+    train, test, width = jobs._network_inputs(spark, df, "TARGET")
+    rows = {r["SK_ID_CURR"]: list(r["features"]) for r in train.union(test).collect()}
+    # medians 3 and 3; x then has mean 3 and deviation (8/3)^0.5, a has mean 3 and deviation (2/3)^0.5
+    assert width == 2 and test.count() == 1
+    assert rows[2] == pytest.approx([0.0, 1.5 ** 0.5]) and rows[3] == pytest.approx([1.5 ** 0.5, 0.0])
+    assert rows[4] == pytest.approx([0.0, 3 * 1.5 ** 0.5])
