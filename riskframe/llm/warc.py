@@ -31,7 +31,7 @@ def _header() -> Column:
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
     return F.concat(
         F.lit("WARC/1.1\r\n"), field("WARC-Type", F.col("record_type")),
-        field("WARC-Record-ID", F.concat(F.lit("<urn:page:"), "page_id", F.lit(">"))), field("WARC-Target-URI", url),
+        field("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))), field("WARC-Target-URI", url),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
         F.when(revisit, field("WARC-Refers-To", F.concat(F.lit("<urn:page:"), "refers_to", F.lit(">")))).otherwise(F.lit("")),
         F.when(revisit, field("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))).otherwise(F.lit("")),
@@ -44,13 +44,14 @@ def write_archive(pages: DataFrame, min_revisit_bytes: int = 0, broadcast_ids: i
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the
     one with the smallest page_id is a response and the others revisit it;
     smaller payloads are all responses. A null html is an empty payload, a null
-    url an empty field. Rows that repeat a page_id are one page: each page is
-    expected once. An empty table gives an empty archive.
+    url or page_id an empty field. Every row gives a record: rows that repeat
+    both page_id and payload have the same type, and none revisits itself. An
+    empty table gives an empty archive.
     """
     spark = pages.sparkSession
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
-    source = pages.select("page_id", "url", payload.alias("payload"))
-    facts = written(source.select("page_id", F.col("url").cast("string").alias("url"), F.unhex(F.sha2("payload", 256)).alias("digest"),
+    source = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    facts = written(source.select("page_id", F.col("url").cast("string").alias("url"), "digest",
                                   base32_sha1(F.col("payload")).alias("sha1"), F.length("payload").cast("long").alias("bytes")), "archive-facts")
     first = facts.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
     headers = facts.join(first, "digest", "left").withColumn(
@@ -60,11 +61,10 @@ def write_archive(pages: DataFrame, min_revisit_bytes: int = 0, broadcast_ids: i
     headers.select("page_id", "digest", "record_type", "refers_to", _header().alias("header")) \
         .write.option("compression", "zstd").parquet(f"{path}/headers")
 
-    revisits = spark.read.parquet(f"{path}/headers").where("record_type = 'revisit'").select("page_id")
+    revisits = spark.read.parquet(f"{path}/headers").where("record_type = 'revisit'").select("page_id", "digest")
     if revisits.count() <= broadcast_ids:
         revisits = F.broadcast(revisits)
-    source.join(revisits, "page_id", "left_anti") \
-        .select(F.unhex(F.sha2("payload", 256)).alias("digest"), "page_id", "payload") \
+    source.join(revisits, ["page_id", "digest"], "left_anti").select("digest", "page_id", "payload") \
         .write.option("compression", "zstd").parquet(f"{path}/payloads")
     return path
 
@@ -85,8 +85,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     headers = spark.read.parquet(f"{path}/headers")
     end = F.encode(F.lit("\r\n\r\n"), "UTF-8")
-    body = read_payloads(spark, path).select("page_id", "digest", "payload")
-    return headers.join(body, ["page_id", "digest"], "left").select(
+    body = read_payloads(spark, path).select(F.col("digest").alias("stored"), "payload").dropDuplicates(["stored"])
+    return headers.join(body, (F.col("digest") == F.col("stored")) & (F.col("record_type") == "response"), "left").select(
         "page_id", F.concat(F.encode("header", "UTF-8"), F.coalesce("payload", F.encode(F.lit(""), "UTF-8")), end).alias("record"))
 
 
@@ -96,12 +96,12 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     Payloads are measured where they are read, so only their measures are
     joined to the headers. Type and reference come from the header text.
     """
-    measures = read_payloads(spark, path).select(
-        F.col("page_id").alias("holder"), F.length("payload").cast("long").alias("payload_bytes"),
-        base32_sha1(F.col("payload")).alias("payload_digest"))
+    measures = written(read_payloads(spark, path).select(
+        "digest", F.length("payload").cast("long").alias("payload_bytes"),
+        base32_sha1(F.col("payload")).alias("payload_digest")).dropDuplicates(["digest"]), "archive-measures")
     refers = F.regexp_extract("header", r"(?md)^WARC-Refers-To: <urn:page:(-?\d+)>\r$", 1)
     headers = spark.read.parquet(f"{path}/headers").select(
-        "page_id", F.regexp_extract("header", r"(?md)^WARC-Type: (\w+)\r$", 1).alias("record_type"),
+        "page_id", "digest", F.regexp_extract("header", r"(?md)^WARC-Type: (\w+)\r$", 1).alias("record_type"),
         F.when(refers != "", refers.cast("long")).alias("refers_to"))
-    return headers.join(measures, F.coalesce("refers_to", "page_id") == F.col("holder")) \
+    return headers.join(measures, "digest") \
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
