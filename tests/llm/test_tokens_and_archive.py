@@ -96,6 +96,17 @@ def test_archive_gives_back_the_records(spark):
     assert warc.read_index(spark, empty).count() == 0 and os.path.basename(empty)
 
 
+def test_archive_has_one_record_for_each_row(spark):
+    # made-up pages: a row twice, one id with two contents, one of them a copy, and a page without an id
+    pages = [(3, "u", "<p>a"), (3, "u", "<p>a"), (4, "u", "<p>a"), (4, "u", "<p>b"), (None, "u", "<p>c")]
+    path = warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    got = sorted(warc.read_index(spark, path).select("page_id", "record_type", "refers_to").collect(), key=str)
+    assert [tuple(r) for r in got] == [
+        (3, "response", None), (3, "response", None), (4, "response", None), (4, "revisit", 3), (None, "response", None)]
+    bodies = [bytes(r["record"]).partition(b"\r\n\r\n")[2].strip() for r in warc.read_records(spark, path).collect()]
+    assert sorted(bodies) == [b"", b"<p>a", b"<p>a", b"<p>b", b"<p>c"]
+
+
 def test_targets_share_everything_and_respect_the_limit():
     targets = mixing.source_targets({"b": 100, "a": 10, None: 1000, "c": 0})
     assert targets == {"a": 30, "b": 300, "c": 0, None: 780}
