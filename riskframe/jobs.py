@@ -521,7 +521,7 @@ def _network_inputs(spark, matrix: DataFrame, label: str):
     from riskframe.operators.preprocess import exact_medians, fit_scaler, impute, scale
     from riskframe.plans import models as Mo
     from riskframe.plans.matrix import write_table
-    space =Mo.fit_feature_space(matrix, exclude=Mo.NOT_FEATURES + (label,))
+    space = Mo.fit_feature_space(matrix, exclude=Mo.NOT_FEATURES + (label,))
     names = [f"f{i}" for i in range(len(space.features))]
     values = matrix.select("SK_ID_CURR", F.col(label).alias("__y"), space.values().alias("values"))
     flat = write_table(spark, values.select("SK_ID_CURR", "__y", *[F.col("values")[i].alias(n) for i, n in enumerate(names)]),
@@ -594,6 +594,24 @@ def brief_cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv_score(spark, data_dir, Mo.BRIEF_PRESET)
 
 
+def score_new_applicants(spark: SparkSession, data_dir: str, params=None) -> DataFrame:
+    """Fit and save a default model on the training applicants, then load it and score the test applicants as new ones."""
+    from riskframe.plans import models as Mo
+    from riskframe.plans import scoring as Sc
+    history = _history(spark, data_dir)
+    path, auc = Sc.fit_default_model(spark, _t(spark, data_dir, "application_train"), *history, params=params or Mo.BRIEF_PRESET)
+    _log(f"default model saved to {path}; AUC {auc} on held-out applicants")
+    return Sc.score_applicants(spark, path, _t(spark, data_dir, "application_test"), *history)
+
+
+def matrix_narrowing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the wide matrix flat in the narrowest column types and report each column's old and new type."""
+    from riskframe.plans.matrix import narrow_matrix
+    report, path = narrow_matrix(spark, _matrix(spark, data_dir))
+    _log(f"narrowed matrix written to {path}")
+    return report
+
+
 # --------------------------------------------------------------------------- parameter search
 
 def search_objective(spark: SparkSession, matrix: DataFrame, stratified: bool, patience: int,
@@ -601,8 +619,8 @@ def search_objective(spark: SparkSession, matrix: DataFrame, stratified: bool, p
     """Cross-validated AUC of one parameter set on a written training matrix.
 
     The child weight becomes a leaf-row minimum through the base-rate Hessian;
-    L1/L2 weights and split gain have no MLlib counterpart and are recorded in
-    the trial table only.
+    L1/L2 weights have no MLlib counterpart, and a split gain is measured on
+    another scale there; both are recorded in the trial table only.
     """
     from riskframe.operators.folds import kfold_assign as kf
     from riskframe.plans import models as Mo

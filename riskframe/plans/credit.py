@@ -107,20 +107,33 @@ APP_CREDIT_PERC_CAP = 100.0
 
 # --------------------------------------------------------------------------- applicants
 
-def stack_applicants(train: DataFrame, test: DataFrame | None) -> DataFrame:
-    """Training rows then test rows by column name; ``is_test`` marks the test side.
+def repair_test_rating(test: DataFrame) -> DataFrame:
+    """Test applicants with the invalid city rating -1 replaced by 2."""
+    if "REGION_RATING_CLIENT_W_CITY" not in test.columns:
+        return test
+    return test.withColumn("REGION_RATING_CLIENT_W_CITY", X.recode("REGION_RATING_CLIENT_W_CITY", -1, 2))
 
-    The test-only repair of the city rating (-1 is not a valid code; 2 is
-    used instead) happens here, before the two sides meet.
-    """
+
+def stack_applicants(train: DataFrame, test: DataFrame | None) -> DataFrame:
+    """Training rows then test rows by column name; ``is_test`` marks the test side, whose city rating is repaired."""
     out = train.withColumn("is_test", F.lit(False))
     if test is not None:
-        fixed = test if "REGION_RATING_CLIENT_W_CITY" not in test.columns else test.withColumn("REGION_RATING_CLIENT_W_CITY",
-                                X.recode("REGION_RATING_CLIENT_W_CITY", -1, 2))
-        out = out.unionByName(fixed.withColumn("is_test", F.lit(True)), allowMissingColumns=True)
+        out = out.unionByName(repair_test_rating(test).withColumn("is_test", F.lit(True)), allowMissingColumns=True)
     return out
 
 
+def application_categories(df: DataFrame) -> dict[str, Column]:
+    """The applicant columns that become indicators, as text: text columns other than flags, then rating and hour codes."""
+    return {c: X.col(c) for c in A.string_columns(df) if c not in BINARY_FLAGS} \
+        | {c: X.as_category(c) for c in CODED_CATEGORIES if c in df.columns}
+
+
+def application_levels(df: DataFrame) -> dict[str, list[str]]:
+    """The levels of all applicant categories."""
+    categories = application_categories(df)
+    return E.fit_levels(df.select(*[v.alias(k) for k, v in categories.items()]), list(categories))
+
+
 def application_features(train: DataFrame, test: DataFrame | None = None,
                          levels: dict[str, list[str]] | None = None,
                          codes: dict[str, dict[str, int]] | None = None) -> DataFrame:
@@ -138,13 +151,10 @@ def application_features(train: DataFrame, test: DataFrame | None = None,
     order = ["is_test", KEY]
     if codes is None:
         codes = E.fit_first_appearance(df, BINARY_FLAGS, order)
-    text_cols = [c for c in A.string_columns(df) if c not in BINARY_FLAGS]
-    categorical = text_cols + [c for c in CODED_CATEGORIES if c in df.columns]
-    as_text = {c: X.as_category(c) for c in CODED_CATEGORIES if c in df.columns}
+    categorical = application_categories(df)
     if levels is None:
-        levels = E.fit_levels(df.select(*[X.col(c) for c in text_cols],
-                                        *[v.alias(k) for k, v in as_text.items()]), categorical)
-    indicators = E.indicator_map(levels, nan_level=False, source=as_text)
+        levels = application_levels(df)
+    indicators = E.indicator_map(levels, nan_level=False, source=categorical)
 
     cleaned: dict[str, Column] = {c: X.null_if_equal(c, v) for c, v in APPLICATION_SENTINELS.items()
                                   if c in df.columns}
@@ -350,14 +360,24 @@ def pack_rollup(rollup: DataFrame, name: str, key: str = KEY) -> DataFrame:
     return rollup.select(X.col(key), (F.map_concat(packed, *maps) if maps else packed).alias(name))
 
 
-def history_rollups(bureau, bureau_balance, prev, pos, pay, cc) -> list[DataFrame]:
-    """The five per-applicant rollups, packed into maps, in matrix order."""
+def history_levels(bureau, bureau_balance, prev, pos, cc) -> dict[str, dict[str, list[str]]]:
+    """The category levels of the history tables, by table, for :func:`history_rollups`."""
+    tables = {"bureau": bureau, "previous_application": prev, "pos_cash_balance": pos, "credit_card_balance": cc}
+    return {name: E.fit_levels(df, A.string_columns(df)) for name, df in tables.items()} \
+        | {"bureau_balance": E.fit_levels(bureau_balance, ["STATUS"])}
+
+
+def history_rollups(bureau, bureau_balance, prev, pos, pay, cc,
+                    levels: dict[str, dict[str, list[str]]] | None = None) -> list[DataFrame]:
+    """The five per-applicant rollups, packed into maps, in matrix order; levels not given are those of the tables."""
+    known = levels or {}
     return [
-        pack_rollup(bureau_features(bureau, bureau_balance), "BUREAU_FEATURES"),
-        pack_rollup(previous_application_features(prev), "PREV_FEATURES"),
-        pack_rollup(pos_cash_features(pos), "POS_FEATURES"),
+        pack_rollup(bureau_features(bureau, bureau_balance, known.get("bureau"), known.get("bureau_balance", {}).get("STATUS")),
+                    "BUREAU_FEATURES"),
+        pack_rollup(previous_application_features(prev, known.get("previous_application")), "PREV_FEATURES"),
+        pack_rollup(pos_cash_features(pos, known.get("pos_cash_balance")), "POS_FEATURES"),
         pack_rollup(installment_features(pay), "INSTAL_FEATURES"),
-        pack_rollup(credit_card_features(cc), "CC_FEATURES"),
+        pack_rollup(credit_card_features(cc, known.get("credit_card_balance")), "CC_FEATURES"),
     ]
 
 

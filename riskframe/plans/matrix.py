@@ -37,3 +37,33 @@ def write_checked_matrix(spark: SparkSession, matrix: DataFrame, train: DataFram
     if got["n"] != want or got["k"] != want:
         raise RowCountMismatch(f"{purpose}: {got['n']} rows ({got['k']} distinct ids) for {want} applicants")
     return written
+
+
+def narrow_matrix(spark: SparkSession, matrix: DataFrame) -> tuple[DataFrame, str]:
+    """Store a matrix flat, each column in the narrowest type that holds its values.
+
+    Map entries become columns named by their keys. Returns a report (column,
+    from_type, to_type, min, max) and the folder of the stored table. Names
+    can differ in case alone, so the table is read with
+    ``spark.sql.caseSensitive`` set to true.
+    """
+    from riskframe.operators.profile import narrowest_integer_type
+    from riskframe.plans.models import list_features, value_ranges
+    space = list_features(matrix, exclude=())
+    types = {f.name: f.dataType for f in matrix.schema.fields}
+    report = []
+    for (name, column, key), span in zip(space.features, value_ranges(matrix, space)):
+        kind = (types[column] if key is None else types[column].valueType).simpleString()
+        low, high = span or (None, None)
+        narrow = "float" if kind in ("double", "float") else narrowest_integer_type(low, high)
+        report.append((name, kind, narrow, low, high))
+    flat = matrix.select(space.values().alias("values")).select(*[
+        F.col("values")[i].cast(to).alias(name) for i, (name, _, to, _, _) in enumerate(report)])
+    path, setting = new_output_dir(spark, "narrow-matrix"), "spark.sql.caseSensitive"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        flat.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.createDataFrame(report, "column string, from_type string, to_type string, min double, max double"), path

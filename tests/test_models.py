@@ -124,3 +124,40 @@ def test_network_inputs_are_imputed_and_scaled(spark):
     assert width == 2 and test.count() == 1
     assert rows[2] == pytest.approx([0.0, 1.5 ** 0.5]) and rows[3] == pytest.approx([1.5 ** 0.5, 0.0])
     assert rows[4] == pytest.approx([0.0, 3 * 1.5 ** 0.5])
+
+
+def test_narrowed_matrix_keeps_names_types_and_values(spark):
+    from riskframe.plans.matrix import narrow_matrix
+    df = spark.sql("""select * from values (1L, 127, map('a b', 0.5D, 'A b', null), 1), (40000L, 2, null, null)
+        as t(SK_ID_CURR, x, M, TARGET)""")
+    report, path = narrow_matrix(spark, df)
+    assert {tuple(r) for r in report.collect()} == {
+        ("SK_ID_CURR", "bigint", "int", 1.0, 40000.0), ("x", "int", "smallint", 2.0, 127.0), ("TARGET", "int", "tinyint", 1.0, 1.0),
+        ("a b", "double", "float", 0.5, 0.5), ("A b", "double", "float", None, None)}
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        stored = spark.read.parquet(path)
+        assert dict(stored.dtypes) == {r["column"]: r["to_type"] for r in report.collect()}
+        assert {tuple(r) for r in stored.select("SK_ID_CURR", "x", "TARGET", "`a b`", "`A b`").collect()} == {
+            (1, 127, 1, 0.5, None), (40000, 2, None, None, None)}
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def test_saved_model_scores_each_applicant_alone(spark, sf001):
+    from riskframe.plans import scoring
+    from riskframe.sources.tables import read_table
+    train, test, *history = [read_table(spark, sf001, t) for t in (
+        "application_train", "application_test", "bureau", "bureau_balance", "previous_application",
+        "pos_cash_balance", "installments_payments", "credit_card_balance")]
+    path, _ = scoring.fit_default_model(spark, train, *history, params=Mo.BoostParams(rounds=2, learning_rate=0.3, max_depth=3))
+    scores = {r["SK_ID_CURR"]: r for r in scoring.score_applicants(spark, path, test, *history).collect()}
+    assert len(scores) == test.count() and all(0 <= r["score"] <= 1 for r in scores.values())
+    # one applicant alone, with two values made up for the test, one of them in a flag
+    one = test.orderBy("SK_ID_CURR").limit(1)
+    want = scores[one.first()["SK_ID_CURR"]]
+    alone = scoring.score_applicants(spark, path, one, *history).first()
+    assert alone == want
+    odd = one.withColumn("FLAG_OWN_CAR", F.lit("maybe")).withColumn("NAME_HOUSING_TYPE", F.lit("Boat "))
+    assert scoring.score_applicants(spark, path, odd, *history).first()["unseen"] == want["unseen"] + 2
