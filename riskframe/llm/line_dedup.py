@@ -4,13 +4,14 @@ Near repeats are found by a segment-partition join for edit distance. A line is
 cut into one segment more than the edits that are allowed, so one segment of it
 must occur unchanged in any near repeat, at about the same place. Segments are
 indexed with the line's length; each line looks up the substrings at which such
-a segment could stand. What meets is verified with a banded, bit-parallel edit
-distance.
+a segment could stand. A bit map of the indexed segments spares most of these
+look-ups. What meets is verified with a banded, bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,40 +22,84 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.common import run_starts, written
 
-MAX_EDITS = 1
-#: Shorter lines (headings, list marks, closings) repeat for good reasons and are left alone.
+#: A near copy of a line often differs in one short word, which takes up to four edits.
+MAX_EDITS = 4
+#: Shorter lines (headings, list marks, closings) repeat for good reasons; they go only as part of a repeated passage.
 MIN_CHARS = 20
-#: Lines of one index entry that are paired with each other; the lines of a larger entry are indexed again by what else they share.
-CELL_ROWS = 64
+#: Lines under one key that are paired at once; the lines of a larger key are compared where they meet, in blocks of BLOCK_CELLS times as many.
+CELL_ROWS, BLOCK_CELLS = 64, 8
 #: Lines that a task remembers in order not to index them twice.
 REMEMBERED = 500_000
+#: Characters whose lines are indexed at once.
+BATCH_CHARS = 500_000
+#: Bits of the map of indexed segments, and the parts in which it is made. A full map spares nothing, but loses nothing either.
+MAP_BITS, MAP_PARTS = 28, 64
 #: Rows that may be sent to every executor; larger tables are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
 
-def _cuts(length: int, parts: int) -> list[int]:
-    return [length * i // parts for i in range(parts + 1)]
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2^64, and their inverses."""
+    base = 0x9E3779B97F4A7C15
+    return tuple(np.cumprod(np.full(size, x, dtype=np.uint64)) for x in (base, pow(base, -1, 1 << 64)))
 
 
-def segment_keys(text: str, own: bool, max_edits: int = MAX_EDITS, salt: int = 0) -> dict[int, tuple[int, int]]:
-    """Index keys of a text, with the place (start, end) of what each was made from.
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
 
-    ``own``: the keys under which it is indexed, one for each segment. Else the
-    keys under which it looks for texts of its own length or shorter: the i-th
-    segment of the shorter text can be displaced in the longer one by a few
-    edits only, which leaves few start positions.
-    """
-    n, parts, keys = len(text), max_edits + 1, {}
-    for length in (n,) if own else range(max(0, n - max_edits), n + 1):
-        cuts, gap = _cuts(length, parts), n - length
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            # at most i edits lie before the segment that is found first, and at most max_edits - i behind it
-            low, high = max(0, a - i, a + gap - (max_edits - i)), min(n - (b - a), a + i, a + gap + (max_edits - i))
-            for start in (a,) if own else range(low, high + 1):
-                piece = text[start:start + b - a].encode("utf-8", "surrogatepass")
-                seed = (salt + (length * parts + i) * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF
-                keys.setdefault(xxhash.xxh64_intdigest(piece, seed), (start, start + b - a))
-    return keys
+
+@lru_cache(maxsize=8)
+def _places(own: bool, max_edits: int) -> np.ndarray:
+    """Columns (gap, segment, shift): how much shorter the other text is, which segment of it is meant, and how far it is displaced."""
+    if own:
+        return np.array([(0, i, 0) for i in range(max_edits + 1)]).T[:, :, None]
+    # at most i edits lie before the segment that is found first, and at most max_edits - i behind it
+    return np.array([(gap, i, shift) for gap in range(max_edits + 1) for i in range(max_edits + 1)
+                     for shift in range(max(-i, gap - (max_edits - i)), min(i, gap + (max_edits - i)) + 1)
+                     if gap or shift] or [(0, 0, 0)]).T[:, :, None]
+
+
+class LineKeys:
+    """Index keys of many texts at once, from sums over all their characters."""
+
+    def __init__(self, texts: list[str], max_edits: int):
+        self.max_edits = max_edits
+        self.length = np.array([len(t) for t in texts], dtype=np.int64)
+        self.start = np.cumsum(self.length) - self.length
+        chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+        power, self.inverse = _powers(1 << max(16, len(chars).bit_length()))
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((chars + np.uint64(1)) * power[:len(chars)])))
+        self.chars = chars
+
+    def keys(self, own: bool) -> tuple[np.ndarray, np.ndarray]:
+        """(text, key) pairs.
+
+        ``own``: the keys under which a text is indexed, one for each segment.
+        Else the further keys under which it looks for texts of its own length
+        or shorter: the i-th segment of the shorter text can be displaced in
+        the longer one by a few edits only, which leaves few start positions.
+        """
+        gap, i, shift = _places(own, self.max_edits)
+        parts, length = self.max_edits + 1, self.length - gap
+        first = length * i // parts
+        size, start = length * (i + 1) // parts - first, first + shift
+        place, text = np.nonzero((length >= 0) & (start >= 0) & (start + size <= self.length))
+        at, size = self.start[text] + start[place, text], size[place, text]
+        piece = (self.sums[at + size] - self.sums[at]) * self.inverse[at]
+        return text, _mixed(piece ^ _mixed((length[place, text] * parts + i[place, 0]).astype(np.uint64)))
+
+    def marks(self) -> np.ndarray:
+        """64 bits for each (not empty) text: whether characters of a class occur an odd number of times. An edit changes at most two bits."""
+        return np.bitwise_xor.reduceat(np.uint64(1) << (_mixed(self.chars) >> np.uint64(58)), self.start)
+
+
+def segment_keys(text: str, own: bool, max_edits: int = MAX_EDITS) -> set[int]:
+    """Keys under which one text is indexed, or (not ``own``) all under which it meets others."""
+    keys = LineKeys([text], max_edits)
+    return {k for o in {True, own} for k in keys.keys(o)[1].tolist()}
 
 
 def within_edits(left: list[str], right: list[str], max_edits: int) -> np.ndarray:
@@ -117,72 +162,115 @@ def _bounded_broadcast(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-KEYS = "key long, id long, own boolean, salt long"
-
+def _new_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Ids and texts of the lines of a task, each (almost always) once."""
+    seen: set[int] = set()
+    names, lines, chars = [], [], 0
+    for batch in batches:
+        for text in batch.column(0):
+            for line in (text.as_py() or "").split("\n"):
+                if len(line) < MIN_CHARS:
+                    continue
+                name = xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), 42)
+                if name in seen:
+                    continue
+                if len(seen) >= REMEMBERED:
+                    seen.clear()
+                seen.add(name)
+                names.append(name)
+                lines.append(line)
+                chars += len(line)
+                if chars > BATCH_CHARS:
+                    yield np.array(names, dtype=np.uint64).view(np.int64), lines
+                    names, lines, chars = [], [], 0
+    if lines:
+        yield np.array(names, dtype=np.uint64).view(np.int64), lines
+
+
+def _segment_map(texts: DataFrame, max_edits: int) -> np.ndarray:
+    """A bit map of the first ``MAP_BITS`` bits of all keys under which lines are indexed; its size does not depend on the data."""
+    low = MAP_BITS - (MAP_PARTS - 1).bit_length()
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lines in _new_lines(batches):
+            found = np.unique(LineKeys(lines, max_edits).keys(True)[1] >> np.uint64(64 - MAP_BITS)).astype(np.uint32)
+            pieces = np.split(found, np.searchsorted(found, np.arange(1, MAP_PARTS) << low))
+            yield pa.RecordBatch.from_arrays([pa.array(range(MAP_PARTS), pa.int32()), pa.array([x.tobytes() for x in pieces], pa.binary())], names=["part", "slots"])
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                parts.setdefault(part, np.zeros(1 << low, dtype=bool))[np.frombuffer(found, dtype=np.uint32) & np.uint32((1 << low) - 1)] = True
+        for part, found in parts.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(found, bitorder="little").tobytes()], pa.binary())], names=["part", "slots"])
 
-def _key_rows(rows: list[tuple[int, int, bool, int]]) -> pa.RecordBatch:
-    key, ids, own, salt = zip(*rows) if rows else ((), (), (), ())
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.array(key, dtype=np.uint64).view(np.int64)), pa.array(np.array(ids, dtype=np.int64)),
-        pa.array(np.array(own, dtype=bool)), pa.array(np.array(salt, dtype=np.int64))], names=["key", "id", "own", "salt"])
+    schema, whole = "part int, slots binary", np.zeros((MAP_PARTS, 1 << low - 3), dtype=np.uint8)
+    for part, found in texts.mapInArrow(slots, schema).repartition("part").mapInArrow(bits, schema).collect():
+        whole[part] = np.frombuffer(found, dtype=np.uint8)
+    return whole.reshape(-1)
 
 
 def _index_lines(docs: DataFrame, max_edits: int) -> DataFrame:
-    """Index entries of all lines; a task indexes a line it meets again only once."""
+    """Index entries (key, id, own, marks) of all lines; a look-up is left out if no line is indexed under its key."""
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    indexed = docs.sparkSession.sparkContext.broadcast(_segment_map(texts, max_edits))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            rows = []
-            for text in batch.column(0):
-                for line in (text.as_py() or "").split("\n"):
-                    if len(line) < MIN_CHARS:
-                        continue
-                    name = xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), 42)
-                    if name in seen:
-                        continue
-                    if len(seen) >= REMEMBERED:
-                        seen.clear()
-                    seen.add(name)
-                    name -= (name >> 63) << 64
-                    rows += [(k, name, own, 0) for own in (True, False) for k in segment_keys(line, own, max_edits)]
-                if len(rows) > 100_000:
-                    yield _key_rows(rows)
-                    rows = []
-            yield _key_rows(rows)
-
-    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(index, KEYS)
-
-
-def _meet(entries: DataFrame, cell_rows: int) -> DataFrame:
-    """What meets under a key: pairs (a indexed, b looking), or the entries themselves if a key has too many.
+        for names, lines in _new_lines(batches):
+            keys = LineKeys(lines, max_edits)
+            (mine, own), (theirs, other) = keys.keys(True), keys.keys(False)
+            slot = other >> np.uint64(64 - MAP_BITS)
+            hit = (indexed.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            text, key = np.concatenate((mine, theirs[hit])), np.concatenate((own, other[hit]))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(key.view(np.int64)), pa.array(names[text]), pa.array(np.arange(len(text)) < len(mine)),
+                pa.array(keys.marks().view(np.int64)[text])], names=["key", "id", "own", "marks"])
+
+    return texts.mapInArrow(index, "key long, id long, own boolean, marks long")
+
+
+def _cell_pairs(ids: np.ndarray, own: np.ndarray, marks: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of an indexed line and any other line of the same key whose characters can be within the edits."""
+    names, at = np.unique(ids, return_index=True)
+    marks, indexed = marks[at], np.unique(np.searchsorted(names, ids[own]))
+    step = max(1, 2_000_000 // len(names))
+    for i in range(0, len(indexed), step):
+        some = indexed[i:i + step]
+        a, b = np.nonzero(np.bitwise_count(marks[some, None] ^ marks) <= 2 * max_edits)
+        a = some[a]
+        once = (a < b) | (a != b) & ~np.isin(b, indexed)
+        yield names[a[once]], names[b[once]]
+
+
+def _meet(entries: DataFrame, cell_rows: int, max_edits: int) -> DataFrame:
+    """What meets under a key: pairs (a, b), or the entries themselves (b is null) if a key has more than ``cell_rows``.
 
     Entries are sorted by key, so Spark spills what exceeds memory and a task
     holds the entries of one key up to the bound.
     """
+    names = ["a", "b", "key", "own", "marks"]
 
-    def finish(key: np.ndarray, ids: np.ndarray, own: np.ndarray, salt: np.ndarray) -> pa.RecordBatch:
+    def finish(key: np.ndarray, ids: np.ndarray, own: np.ndarray, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
         starts = run_starts(key)
+        if not len(starts):
+            return
         sizes = np.diff(np.append(starts, len(key)))
-        a, b, again = [], [], []
-        for s, n in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
-            names, mine = ids[s:s + n], own[s:s + n]
-            if (names == names[0]).all() or not mine.any():
-                continue
-            if n > cell_rows:
-                again.append(np.arange(s, s + n))
-                continue
-            indexed, looking = np.unique(names[mine]), np.unique(names[~mine])
-            left, right = np.repeat(indexed, len(looking)), np.tile(looking, len(indexed))
-            a.append(left[left != right])
-            b.append(right[left != right])
-        a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b))
-        more = np.concatenate(again) if again else np.zeros(0, np.int64)
-        none = pa.nulls(len(a), pa.int64())
-        return pa.RecordBatch.from_arrays([
-            pa.concat_arrays([pa.array(a), pa.array(ids[more])]), pa.concat_arrays([pa.array(b), pa.nulls(len(more), pa.int64())]),
-            pa.concat_arrays([none, pa.array(key[more])]), pa.concat_arrays([none, pa.array(salt[more])]),
-            pa.concat_arrays([pa.nulls(len(a), pa.bool_()), pa.array(own[more])])], names=["a", "b", "key", "salt", "own"])
+        several = np.logical_or.reduceat(ids != np.repeat(ids[starts], sizes), starts) & np.logical_or.reduceat(own, starts)
+        large = several & (sizes > cell_rows)
+        more = np.flatnonzero(np.repeat(large, sizes))
+        if len(more):
+            yield pa.RecordBatch.from_arrays([pa.array(ids[more]), pa.nulls(len(more), pa.int64()), pa.array(key[more]), pa.array(own[more]), pa.array(marks[more])], names=names)
+        found, count = [], 0
+        rest = several & ~large
+        for s, n in [*zip(starts[rest].tolist(), sizes[rest].tolist()), (0, 0)]:
+            for pair in _cell_pairs(ids[s:s + n], own[s:s + n], marks[s:s + n], max_edits) if n else ():
+                found.append(pair)
+                count += len(pair[0])
+            if count and (count > 100_000 or not n):
+                a, b = (np.concatenate(x) for x in zip(*found))
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *(pa.nulls(count, t) for t in (pa.int64(), pa.bool_(), pa.int64()))], names=names)
+                found, count = [], 0
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -192,75 +280,68 @@ def _meet(entries: DataFrame, cell_rows: int) -> DataFrame:
             if not len(cols[0]):
                 continue
             last = int(np.searchsorted(cols[0], cols[0][-1]))
-            if last == 0 and len(cols[0]) > 100 * cell_rows + 100_000:
-                # far beyond the bound: pass on most of the entries, and keep enough to recognise the rest as one key's
-                last = len(cols[0]) - 10 * cell_rows
+            if last == 0 and len(cols[0]) > 2 * cell_rows + 100_000:
+                last = len(cols[0])
             if last:
-                yield finish(*(x[:last] for x in cols))
+                yield from finish(*(x[:last] for x in cols))
             held = [x[last:] for x in cols]
         if held is not None:
-            yield finish(*held)
-
-    return entries.repartition("key").sortWithinPartitions("key").mapInArrow(meet, "a long, b long, key long, salt long, own boolean")
-
-
-def _index_rests(rests: DataFrame, max_edits: int) -> DataFrame:
-    """Index entries of what remains of lines beside the parts they share."""
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = (batch.column(i).to_pylist() for i in range(4))
-            yield _key_rows([(k, name, own, salt) for name, own, salt, rest in zip(*columns) for k in segment_keys(rest, own, max_edits, salt)])
-
-    return rests.select("id", "own", "salt", "rest").mapInArrow(index, KEYS)
+            yield from finish(*held)
+
+    return entries.repartition("key").sortWithinPartitions("key").mapInArrow(meet, "a long, b long, key long, own boolean, marks long")
+
+
+def _compare_cell(cell: pd.DataFrame, max_edits: int) -> pd.DataFrame:
+    """Links between the lines of two blocks (or of one) that share a key."""
+    lines = cell.drop_duplicates("id").sort_values("id")
+    ids, texts, block = lines["id"].to_numpy(), lines["text"].to_numpy(), lines["block"].to_numpy()
+    own, key = LineKeys(texts.tolist(), max_edits).keys(True)[1].reshape(max_edits + 1, -1), np.uint64(int(cell["key"].iloc[0]) % (1 << 64))
+    links = []
+    for pair in _cell_pairs(cell["id"].to_numpy(), cell["own"].to_numpy(dtype=bool), cell["marks"].to_numpy(), max_edits):
+        a, b = (np.searchsorted(ids, x) for x in pair)
+        crossing = (block[a] != block[b]) == (cell["block"].iloc[0] != cell["other"].iloc[0])
+        a, b = a[crossing], b[crossing]
+        for at in range(0, len(a), 2000):
+            x, y = a[at:at + 2000], b[at:at + 2000]
+            # lines that share several segments are compared under the first of them
+            shared = own[:, x] == own[:, y]
+            here = ~shared.any(axis=0) | (own[shared.argmax(axis=0), x] == key)
+            x, y = x[here], y[here]
+            near = within_edits(texts[x].tolist(), texts[y].tolist(), max_edits)
+            links.append(pd.DataFrame({"a": ids[np.minimum(x, y)[near]], "b": ids[np.maximum(x, y)[near]]}))
+    return pd.concat(links) if links else pd.DataFrame({"a": ids[:0], "b": ids[:0]})
 
 
 def near_line_links(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Links (a, b) between the ids of all different lines that are at most ``max_edits`` edits apart.
 
     Many different lines can share a segment, such as a common opening. They
-    are not paired with each other: the shared part is cut out and what remains
-    of them is indexed in the same way, under the key of what they share. The
-    remainders shrink with each turn, until a few characters are left.
+    are dealt out in blocks with their texts, and every two blocks are compared
+    in a cell of their own, so no task has to hold or compare all of them and
+    only true links leave the cell.
     """
-    met = written(_meet(_index_lines(docs, max_edits), cell_rows), "line-pairs")
-    named = written(met.select(F.explode(F.array("a", "b")).alias("id")).where("id is not null").distinct(), "line-ids")
+    met = written(_meet(_index_lines(docs, max_edits), cell_rows, max_edits), "line-pairs")
+    pairs = written(met.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-candidates")
+    crowded = written(met.where("b is null").select("key", F.col("a").alias("id"), "own", "marks").distinct(), "line-crowds")
+    named = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowded.select("id")).distinct(), "line-ids")
     texts = written(_lines(docs).select("id", "text").join(_bounded_broadcast(named), "id").dropDuplicates(["id"]), "line-texts")
 
-    @F.pandas_udf("string")
-    def rest(text: pd.Series, own: pd.Series, salt: pd.Series, key: pd.Series) -> pd.Series:
-        out = []
-        for t, o, s, k in zip(text, own, salt, key):
-            start, end = segment_keys(t, bool(o), max_edits, int(s))[int(k) % (1 << 64)]
-            out.append(t[:start] + t[end:])
-        return pd.Series(out)
-
-    pairs = met.where("b is not null").select("a", "b")
-    rests = texts.select("id", F.explode(F.array(F.lit(True), F.lit(False))).alias("own"), F.lit(0).cast("long").alias("salt"), F.col("text").alias("rest"))
-    again = met.where("b is null")
-    while again.head(1):
-        again = again.select(F.col("a").alias("id"), "own", "salt", "key").distinct()
-        rests = written(rests.join(again, ["id", "own", "salt"]).select(
-            "id", "own", F.col("key").alias("salt"), rest("rest", "own", "salt", "key").alias("rest")), "line-rests")
-        # what is left here differs in a few characters, so the alphabet bounds how many lines share a key
-        length = F.length("rest")
-        ends = rests.where(F.col("own") & (length <= 2 * max_edits)).select("salt", F.col("id").alias("a"))
-        near = ends.join(rests.where(~F.col("own") & (length <= 3 * max_edits)), "salt").where("a <> id")
-        pairs = pairs.union(near.select("a", "id"))
-        met = written(_meet(_index_rests(rests.where(length > 2 * max_edits), max_edits), cell_rows), "line-pairs")
-        pairs = pairs.union(met.where("b is not null").select("a", "b"))
-        again = met.where("b is null")
-
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at:at + 1000]
                 yield part.loc[within_edits(part["left"].tolist(), part["right"].tolist(), max_edits), ["a", "b"]]
 
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
-    return written(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(verify, "a long, b long"), "line-links")
+    links = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(verify, "a long, b long")
+    if crowded.head(1):
+        sizes = written(crowded.groupBy("key").agg(F.ceil(F.count("id") / (BLOCK_CELLS * cell_rows)).alias("blocks")), "line-blocks")
+        dealt = crowded.join(_bounded_broadcast(sizes), "key").withColumn("block", F.expr("pmod(xxhash64(id), blocks)")) \
+            .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).join(texts, "id")
+        cells = dealt.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        links = links.union(cells.applyInPandas(lambda cell: _compare_cell(cell, max_edits), "a long, b long")).distinct()
+    return written(links, "line-links")
 
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int = CELL_ROWS) -> DataFrame:

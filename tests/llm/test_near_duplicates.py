@@ -162,6 +162,13 @@ def test_removed_lines_equal_brute_force(spark):
         assert rows == want
 
 
+def test_a_changed_short_word_makes_a_near_copy(spark):
+    line = "the committee met on the first day of the month"
+    docs = [(1, line), (2, line.replace("met ", "")), (3, line.replace("first", "last")), (4, line.replace("committee", "people"))]
+    got = line_dedup.deduplicate_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {x["doc_id"]: x["lines_removed"] for x in got} == {1: 0, 2: 1, 3: 1, 4: 0}
+
+
 def test_empty_table_has_no_groups_and_no_lines(spark):
     none = spark.createDataFrame([], "doc_id long, text string, id long, b string")
     assert simhash.near_duplicates(none).count() == 0
