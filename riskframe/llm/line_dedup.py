@@ -251,13 +251,15 @@ def _meet(entries: DataFrame, cell_rows: int, max_edits: int) -> DataFrame:
     """
     names = ["a", "b", "key", "own", "marks"]
 
-    def finish(key: np.ndarray, ids: np.ndarray, own: np.ndarray, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def finish(key: np.ndarray, ids: np.ndarray, own: np.ndarray, marks: np.ndarray, parted: int | None) -> Iterator[pa.RecordBatch]:
         starts = run_starts(key)
         if not len(starts):
             return
         sizes = np.diff(np.append(starts, len(key)))
+        # a key that is seen in parts is passed on whole: what one part lacks can stand in another
+        part = key[starts] == parted if parted is not None else np.zeros(len(starts), dtype=bool)
         several = np.logical_or.reduceat(ids != np.repeat(ids[starts], sizes), starts) & np.logical_or.reduceat(own, starts)
-        large = several & (sizes > cell_rows)
+        large = part | several & (sizes > cell_rows)
         more = np.flatnonzero(np.repeat(large, sizes))
         if len(more):
             yield pa.RecordBatch.from_arrays([pa.array(ids[more]), pa.nulls(len(more), pa.int64()), pa.array(key[more]), pa.array(own[more]), pa.array(marks[more])], names=names)
@@ -273,7 +275,7 @@ def _meet(entries: DataFrame, cell_rows: int, max_edits: int) -> DataFrame:
                 found, count = [], 0
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, parted = None, None
         for batch in batches:
             new = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             cols = new if held is None else [np.concatenate(x) for x in zip(held, new)]
@@ -281,12 +283,12 @@ def _meet(entries: DataFrame, cell_rows: int, max_edits: int) -> DataFrame:
                 continue
             last = int(np.searchsorted(cols[0], cols[0][-1]))
             if last == 0 and len(cols[0]) > 2 * cell_rows + 100_000:
-                last = len(cols[0])
+                parted, last = int(cols[0][0]), len(cols[0])
             if last:
-                yield from finish(*(x[:last] for x in cols))
+                yield from finish(*(x[:last] for x in cols), parted)
             held = [x[last:] for x in cols]
         if held is not None:
-            yield from finish(*held)
+            yield from finish(*held, parted)
 
     return entries.repartition("key").sortWithinPartitions("key").mapInArrow(meet, "a long, b long, key long, own boolean, marks long")
 

@@ -169,6 +169,14 @@ def test_a_changed_short_word_makes_a_near_copy(spark):
     assert {x["doc_id"]: x["lines_removed"] for x in got} == {1: 0, 2: 1, 3: 1, 4: 0}
 
 
+def test_a_very_frequent_segment_keeps_all_its_lines(spark):
+    # one indexed line and many that look for it, more than a task holds at once
+    n = 260_000
+    entries = spark.range(n).selectExpr("7L as key", "id", "id = 0 as own", "0L as marks")
+    met = line_dedup._meet(entries, 64, 1)
+    assert met.where("b is null").select("a").distinct().count() == n
+
+
 def test_empty_table_has_no_groups_and_no_lines(spark):
     none = spark.createDataFrame([], "doc_id long, text string, id long, b string")
     assert simhash.near_duplicates(none).count() == 0
