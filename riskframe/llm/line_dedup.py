@@ -346,12 +346,28 @@ def near_line_links(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int
     return written(links, "line-links")
 
 
+def _repeated_short_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, line) of short lines that stand beside the same line as somewhere earlier; blank lines between them do not count."""
+    solid = F.filter(F.transform(F.split(F.col("text").cast("string"), "\n"), lambda x, i: F.struct(x.alias("x"), i.alias("i"))), lambda s: s["x"].rlike("\\S"))
+    lines = docs.where("text is not null").select("doc_id", solid.alias("lines"))
+    beside = F.filter(F.expr("zip_with(lines, slice(lines, 2, size(lines)), (a, b) -> struct(a, b))"),
+                      lambda p: p["b"].isNotNull() & (F.least(F.length(p["a"]["x"]), F.length(p["b"]["x"])) < MIN_CHARS))
+    pairs = written(lines.select("doc_id", F.explode(beside).alias("p")).select(
+        "doc_id", F.col("p.b.i").alias("at"), F.xxhash64("p.a.x", "p.b.x").alias("pair"), F.hash("p.a.x", "p.b.x").alias("check"),
+        F.filter(F.array("p.a", "p.b"), lambda s: F.length(s["x"]) < MIN_CHARS)["i"].alias("short")), "line-neighbours")
+    place = F.struct("doc_id", "at")
+    first = pairs.groupBy("pair", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    return pairs.join(first, ["pair", "check"]).where(place != F.col("first")).select("doc_id", F.explode("short").alias("line"))
+
+
 def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int = CELL_ROWS) -> DataFrame:
     """``docs`` with every line removed that repeats or nearly repeats an earlier one, and two more columns.
 
     Lines come in the order of doc_id and their place. The first of equal lines
     stays, unless a line within ``max_edits`` edits of it came earlier still.
-    Lines below ``MIN_CHARS`` characters stay. ``lines_removed`` counts the
+    A line below ``MIN_CHARS`` characters stays, unless it continues a repeated
+    passage: it and the line before or after it stood together earlier. Blank
+    lines stay. ``lines_removed`` counts the
     removed lines and ``near_links`` the different line texts near the
     document's own lines. Null texts stay null; a document all of whose lines
     came earlier gets an empty text. Rows with a null doc_id stay as they are;
@@ -369,8 +385,9 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: in
     marks = written(first.join(linked, "id", "left").where("first <> last or links is not null").select(
         "id", "check", "first", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce(F.col("other") < F.col("first"), F.lit(False)).alias("near")), "line-marks")
     removed = F.col("near") | (F.struct("doc_id", "line") != F.col("first"))
-    by_doc = written(lines.join(marks, ["id", "check"]).groupBy("doc_id").agg(
-        F.collect_set(F.when(removed, F.col("line"))).alias("drop"), F.sum("links").alias("near_links")), "line-drops")
+    found = lines.join(marks, ["id", "check"]).select("doc_id", F.when(removed, F.col("line")).alias("line"), "links") \
+        .union(_repeated_short_lines(docs_with_id).select("doc_id", "line", F.lit(0).cast("long")))
+    by_doc = written(found.groupBy("doc_id").agg(F.collect_set("line").alias("drop"), F.sum("links").alias("near_links")), "line-drops")
 
     kept = F.array_join(F.transform(F.filter(
         F.transform(F.split("text", "\n"), lambda x, i: F.struct(x.alias("x"), i.alias("i"))),

@@ -130,11 +130,16 @@ def test_every_near_pair_shares_a_key():
 
 def slow_lines(docs, most):
     """Removal by comparing all lines with all earlier ones."""
-    seen, out = [], {}
+    seen, beside, out = [], set(), {}
     for doc_id, text in sorted((d, t) for d, t in docs if d is not None and t is not None):
-        kept = []
-        for line in text.split("\n"):
-            old = len(line) >= line_dedup.MIN_CHARS and any(abs(len(line) - len(s)) <= most and edits(line, s) <= most for s in seen)
+        kept, lines, again = [], text.split("\n"), set()
+        solid = [i for i, line in enumerate(lines) if line.strip()]
+        for i, j in zip(solid, solid[1:]):
+            if (lines[i], lines[j]) in beside:
+                again |= {i, j}
+            beside.add((lines[i], lines[j]))
+        for i, line in enumerate(lines):
+            old = len(line) < line_dedup.MIN_CHARS and i in again or len(line) >= line_dedup.MIN_CHARS and any(abs(len(line) - len(s)) <= most and edits(line, s) <= most for s in seen)
             if not old:
                 kept.append(line)
             if len(line) >= line_dedup.MIN_CHARS:
@@ -169,6 +174,13 @@ def test_a_changed_short_word_makes_a_near_copy(spark):
     assert {x["doc_id"]: x["lines_removed"] for x in got} == {1: 0, 2: 1, 3: 1, 4: 0}
 
 
+def test_short_lines_go_only_with_a_repeated_passage(spark):
+    docs = [(1, "Notes\na line that is long enough to count\n\nOf."), (2, "Notes\nsomething else that nobody wrote before\nOf."),
+            (3, "a line that is long enough to count\nOf.\nEnd"), (4, "Yes\nNo"), (5, "Notes\n\nYes\nNo")]
+    got = line_dedup.deduplicate_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {x["doc_id"]: x["text"] for x in got} == {1: docs[0][1], 2: docs[1][1], 3: "End", 4: "Yes\nNo", 5: "Notes\n"}
+
+
 def test_a_very_frequent_segment_keeps_all_its_lines(spark):
     # one indexed line and many that look for it, more than a task holds at once
     n = 260_000
