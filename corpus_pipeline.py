@@ -40,9 +40,14 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
-    times = mixing.mix(mixing.measured(docs)).where("times > 0").select("doc_id", "times")
-    return docs.join(times, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns)
+    """Each row as often as the mix of sources takes it.
+
+    Rows are drawn one by one, those that repeat a doc_id too. A row without a
+    doc_id is drawn by a hash of its text.
+    """
+    rows = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "source", "text", F.struct(*docs.columns).alias("row"))
+    taken = mixing.mix(mixing.measured(rows, "row"), also=("row",)).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

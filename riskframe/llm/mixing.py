@@ -56,20 +56,21 @@ def _measure(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["size", "quality"])
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with its words (``size``) and a quality weight from 0 to 1 (``quality``)."""
+def measured(docs: DataFrame, *also: str) -> DataFrame:
+    """doc_id and source of ``docs``, its words (``size``), a quality weight from 0 to 1 (``quality``) and the columns ``also``."""
     m = docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                    _measure(F.col("text").cast("string")).alias("m"))
-    return m.select("doc_id", "source", F.col("m.size").alias("size"), F.col("m.quality").alias("quality"))
+                    _measure(F.col("text").cast("string")).alias("m"), *also)
+    return m.select("doc_id", "source", F.col("m.size").alias("size"), F.col("m.quality").alias("quality"), *also)
 
 
 def mix(sized: DataFrame, quality: Column | str = "quality", seed: int = 17,
-        weights: tuple[float, ...] = WEIGHTS, most_epochs: float = 3.0) -> DataFrame:
+        weights: tuple[float, ...] = WEIGHTS, most_epochs: float = 3.0, also: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document.
 
     ``sized`` has doc_id, source, size and a quality weight. Returns doc_id,
     source, size, source_size, target (words the source should give) and times
-    (how often the document is taken). The draw depends on the seed and the
+    (how often the document is taken), and the columns ``also`` of each row, so
+    that nothing need be joined to the result. The draw depends on the seed and the
     documents alone, so reruns agree. Equal keys (repeated rows) are taken in
     the order of doc_id. A document is taken from the fractional part if at
     least half of it fits. Documents of size zero are taken only in whole
@@ -82,7 +83,7 @@ def mix(sized: DataFrame, quality: Column | str = "quality", seed: int = 17,
     weight = F.greatest(F.coalesce(quality, F.lit(0.0)), F.lit(1e-3))
     key = -F.log(unit_hash(F.col("doc_id"), seed)) / weight
     keyed = written(sized.select("doc_id", "source", "size", key.alias("key"),
-                                 F.floor((1 - F.exp(-key)) * RANGES).cast("int").alias("range")), "mix-keys")
+                                 F.floor((1 - F.exp(-key)) * RANGES).cast("int").alias("range"), *also), "mix-keys")
 
     totals = {r["source"]: r["size"] for r in keyed.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(totals, weights, most_epochs)
@@ -113,4 +114,4 @@ def mix(sized: DataFrame, quality: Column | str = "quality", seed: int = 17,
     rest = docs.where(~F.coalesce(inside, F.lit(False))).withColumn(
         "extra", F.coalesce(F.col("range") < F.col("end_range"), F.lit(False)) & (F.col("size") > 0))
     return edge.unionByName(rest).select("doc_id", "source", "size", "source_size", "target",
-                                         (F.col("epochs") + F.col("extra").cast("int")).alias("times"))
+                                         (F.col("epochs") + F.col("extra").cast("int")).alias("times"), *also)
