@@ -32,6 +32,8 @@ TREES, DEPTH = 12, 5
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var".split())
 HIDDEN = frozenset("script style template noscript head title iframe object svg math select textarea button canvas audio video".split())
+#: Tags that can stand in a head; any other tag, or text, ends a head that is still open.
+HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: What a start tag closes if it is still open, up to the nearest of the tags that may hold it.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = frozenset("ul ol dl table body article section div main aside nav header footer form blockquote".split())
@@ -69,7 +71,15 @@ class PageParser(HTMLParser):
                 self.pieces.append((-1, ""))
         del self.open[to:]
 
+    def _end_head(self) -> None:
+        for i, (tag, _) in enumerate(self.open):
+            if tag == "head":
+                self._pop(i)
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD:
+            self._end_head()
         at = self.open[-1][1]
         self.blocks[at].tags += 1
         if tag in VOID:
@@ -101,6 +111,8 @@ class PageParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._end_head()
         if self.hidden:
             return
         at = self.open[-1][1]

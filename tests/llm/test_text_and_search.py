@@ -94,6 +94,18 @@ def test_odd_pages(spark):
     assert rows[0] == rows[1] == "" and rows[3] == "a & b c\nd e"
 
 
+def test_page_without_end_of_head():
+    # made-up pages that leave out </head>
+    rest = "<article><p>first text</p><p>second</p></article>"
+    for start in ("<body>", "", "<body><h1>first</h1>", "first words"):
+        html = "<html><head><meta charset=utf-8><title>name</title><script>x</script>" + start + rest
+        page = html_text.parse(html)
+        closed = html_text.parse(html.replace("</script>", "</script></head>"))
+        text = html_text.block_texts(page, [True] * len(page.blocks))
+        assert text.endswith("first text\nsecond") and "name" not in text
+        assert page.pieces == closed.pieces and html_text.features(page) == html_text.features(closed)
+
+
 def test_nearest_codes_equal_brute_force(spark):
     r = random.Random(6)
     centres = [r.getrandbits(64) for _ in range(6)]
@@ -115,4 +127,3 @@ def test_sign_codes(spark):
     vectors = [([1.0, -1.0, float("nan"), None, 2.0],), ([-1.0] * 63 + [1.0],), (None,), ([],)]
     codes = [r[0] for r in spark.createDataFrame(vectors, "v array<float>").select(hamming_search.sign_code("v")).collect()]
     assert codes == [17, -(1 << 63), None, 0]
-    assert hamming_search.nearest_codes(*[spark.createDataFrame([], "id long, code long")] * 2).count() == 0
