@@ -20,9 +20,12 @@ BITS = 64
 
 
 def sign_code(vector: str) -> Column:
-    """A 64-bit code of a vector column: the signs of its first 64 values (null and NaN count as negative); null for a null vector."""
-    return F.expr(f"""aggregate(
-        transform(slice({vector}, 1, {BITS}), (x, i) -> if(x > 0 and not isnan(x), shiftleft(1L, i), 0L)), 0L, (a, x) -> a | x)""")
+    """A 64-bit code of a vector column: the signs of its values (null and NaN count as negative); null for a null vector.
+
+    A vector of more than 64 values is an error, as its code would leave some of them out.
+    """
+    return F.expr(f"""if(size({vector}) > {BITS}, raise_error(concat('a sign code holds {BITS} values, but a vector has ', size({vector}))), aggregate(
+        transform({vector}, (x, i) -> if(x > 0 and not isnan(x), shiftleft(1L, i), 0L)), 0L, (a, x) -> a | x))""")
 
 
 def _segments(n_codes: int) -> list[tuple[int, int]]:

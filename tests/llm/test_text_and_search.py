@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskframe.llm import chat, hamming_search, html_text, quality_rules
@@ -127,3 +128,6 @@ def test_sign_codes(spark):
     vectors = [([1.0, -1.0, float("nan"), None, 2.0],), ([-1.0] * 63 + [1.0],), (None,), ([],)]
     codes = [r[0] for r in spark.createDataFrame(vectors, "v array<float>").select(hamming_search.sign_code("v")).collect()]
     assert codes == [17, -(1 << 63), None, 0]
+    with pytest.raises(Exception, match="65"):
+        spark.createDataFrame([([1.0] * 65,)], "v array<float>").select(hamming_search.sign_code("v")).collect()
+    assert hamming_search.nearest_codes(*[spark.createDataFrame([], "id long, code long")] * 2).count() == 0
