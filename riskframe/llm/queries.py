@@ -7,13 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import hamming_search, html_text, line_dedup, mixing, packing, quality_rules, simhash, token_files, warc
+from riskframe.llm import best_fit, hamming_search, html_text, line_dedup, mixing, packing, quality_rules, simhash, token_files, warc
 from riskframe.llm.common import read
 
 
-def tokenizer_file() -> str:
-    """The word tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer (by default that of words) in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packs all documents into sequences of 2,048 tokens and lists the pieces as they stand there."""
     return packing.piece_digests(packing.pack(read(spark, data_dir, "documents"), tokenizer_file()))
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packs all documents into as few sequences as possible and lists the pieces as they stand there."""
+    sequences = best_fit.pack(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.piece_digests(sequences).select(
+        "doc_id", F.ceil(F.col("start") / packing.WIDTH).cast("int").alias("piece"),
+        "start", "length", "ids_crc32", "sequence_id", "offset")

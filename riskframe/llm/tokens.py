@@ -24,6 +24,11 @@ REMEMBERED = 800_000
 LETTERS = "a-zA-ZÀ-ÖØ-öø-įı-ſ"
 ASCII_SPACE = re.compile("[\t-\r ]+")
 PLAIN = re.compile(f"[\t-\r -~×÷{LETTERS}]*")
+PRINTABLE = re.compile("[ -~]*")
+#: The letter that stands for a space in byte-level vocabularies.
+BYTE_SPACE = "Ġ"
+#: A place before a space and after another character; no piece reaches across it.
+WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 
 class _Memo(dict):
@@ -50,13 +55,16 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
-        self.whole = Tokenizer.from_str(definition)
+        self._load(definition)
         steps = json.loads(definition)["pre_tokenizer"].get("pretokenizers", [{}])
         if steps[0].get("type") != "Split" or steps[0].get("behavior") != "Removed" or not steps[0].get("invert"):
             raise ValueError("this tokenizer does not split texts into separate words")
         # over plain texts, the file's character classes are these
         pattern = steps[0]["pattern"]["Regex"].replace(r"\p{L}", LETTERS).replace(r"\p{N}", "0-9")
         self.pieces = re.compile(pattern)
+
+    def _load(self, definition: str) -> None:
+        self.whole = Tokenizer.from_str(definition)
         self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.dtype = np.dtype(np.uint16 if self.whole.get_vocab_size() <= 1 << 16 else np.uint32)
         self.known = _Memo(self._piece)
@@ -83,10 +91,44 @@ class WordTokenizer:
             else self._pack(self.whole.encode(word, add_special_tokens=False).ids) for word in ASCII_SPACE.split(text)])
 
 
+class ByteTokenizer(WordTokenizer):
+    """The same for tokenizer files that keep white space and work on bytes.
+
+    They split a text into pieces, most of them a word with the space before
+    it, and treat each piece on its own.
+    """
+
+    def __init__(self, definition: str):
+        self._load(definition)
+        self.pieces = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+")
+
+    def _piece(self, piece: str) -> bytes:
+        if PRINTABLE.fullmatch(piece):
+            piece = piece.replace(" ", BYTE_SPACE)
+        else:
+            piece = self.to_bytes.pre_tokenize_str(piece)[0][0]
+        return self._pack([t.id for t in self.whole.model.tokenize(piece)])
+
+    def ids(self, text: str | None) -> bytes:
+        """The packed ids of a text; none for null. Words that are not plain go to the tokenizer as they are."""
+        text = text or ""
+        if PLAIN.fullmatch(text) and "<|" not in text:
+            return b"".join(map(self.known.__getitem__, self.pieces.findall(text)))
+        return b"".join([
+            b"".join(map(self.known.__getitem__, self.pieces.findall(word))) if PLAIN.fullmatch(word) and "<|" not in word
+            else self._pack(self.whole.encode(word, add_special_tokens=False).ids) for word in WORD_START.split(text)])
+
+
+def tokenizer_of(definition: str) -> WordTokenizer:
+    """The fitting class for a tokenizer file's JSON text."""
+    kind = json.loads(definition)["pre_tokenizer"]
+    return (ByteTokenizer if kind["type"] == "ByteLevel" and kind["use_regex"] else WordTokenizer)(definition)
+
+
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
     """The tokenizer of this Python worker; its memory of words lasts from task to task."""
-    return WordTokenizer(definition)
+    return tokenizer_of(definition)
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFrame, np.dtype]:
@@ -98,7 +140,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFr
     and sends it along, so executors need no copy.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    dtype = WordTokenizer(definition).dtype
+    dtype = tokenizer_of(definition).dtype
     end = np.array([end_id], dtype=dtype).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
