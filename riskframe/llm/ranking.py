@@ -20,6 +20,11 @@ def group_key(column: str | Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit(""))
 
 
+def key_value(key: str, data_type: str) -> Column:
+    """The value that ``group_key`` was made from."""
+    return F.when(F.col(key) != "", F.substr(key, F.lit(2)).cast(data_type))
+
+
 def ranked(rows: DataFrame, group: str, order: list[str], purpose: str) -> DataFrame:
     """``rows`` with ``place``, the position from 0 within the group, as a table in the shared folder.
 
