@@ -131,8 +131,9 @@ def manifest(docs: DataFrame, claimed: str | None = None, fields: Sequence[str]
     are ignored. An empty table gives no rows.
     """
     leaf = leaf_hash(*fields)
-    rows = docs.select(group_key("source").alias("tree"), F.col("doc_id").cast("long").alias("doc_id"), leaf.alias("node"),
-                       (F.col(claimed) if claimed else leaf).alias("claimed"))
+    # dealing by ranges reads its input twice, so the texts are hashed before
+    rows = written(docs.select(group_key("source").alias("tree"), F.col("doc_id").cast("long").alias("doc_id"), leaf.alias("node"),
+                               (F.col(claimed) if claimed else leaf).alias("claimed")), "merkle-hashes")
     sources = _climb(ranked(rows, "tree", ["doc_id", "node", "claimed"], "merkle-leaves"))
     subroots = ranked(sources[-1].select(F.lit("").alias("tree"), F.col("tree").alias("source"), "node"), "tree", ["source"], "merkle-subroots")
     whole = _climb(subroots)
