@@ -125,13 +125,13 @@ def group_nunique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each applicant's bureau credits per status level, 'nan' for null, in long form."""
-    from riskframe.operators.encode import fit_levels
+    from riskframe.operators.encode import fit_levels, with_missing
     bureau = _t(spark, data_dir, "bureau")
-    levels = fit_levels(bureau, ["CREDIT_ACTIVE"])["CREDIT_ACTIVE"]
+    status, levels = with_missing(F.col("CREDIT_ACTIVE"), fit_levels(bureau, ["CREDIT_ACTIVE"])["CREDIT_ACTIVE"])
     shares = (bureau.where(F.col("SK_ID_CURR").isNotNull()).groupBy("SK_ID_CURR")
               .agg(F.array(*[F.struct(F.lit("nan" if lv is None else lv).alias("level"),
-                                      A.share("CREDIT_ACTIVE", lv).alias("share"))
-                             for lv in levels + [None]]).alias("s")))
+                                      A.share(status, lv).alias("share"))
+                             for lv in levels]).alias("s")))
     return shares.select("SK_ID_CURR", F.inline("s"))
 
 
@@ -151,7 +151,7 @@ def two_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly, levels = C.monthly_rollup(bb)
     credits = C.attach_monthly(_t(spark, data_dir, "bureau").select("SK_ID_CURR", "SK_ID_BUREAU"), monthly)
     entries = []
-    for i, lv in enumerate(list(levels) + [None]):
+    for i, lv in enumerate(levels):
         entries += [F.lit(A.level_key("STATUS", lv, "_MEAN_MEAN")), F.avg(F.element_at("STATUS_SHARES", i + 1))]
     spec = [("MONTHS_BALANCE_MIN", ["MIN"]), ("MONTHS_BALANCE_MAX", ["MAX"]),
             ("MONTHS_BALANCE_SIZE", ["MEAN", "SUM"])]

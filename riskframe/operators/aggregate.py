@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import col
+from riskframe.operators.encode import with_missing
 
 Spec = Sequence[tuple[str, Sequence[str]]]
 
@@ -99,9 +100,9 @@ def share_map(levels: dict[str, list[str]], prefix: str = "", suffix: str = "_ME
     entries: list[Column] = []
     for column, values in levels.items():
         value = col(column)
-        if nan_level and "nan" in values:
-            value, values = F.nullif(value, F.lit("nan")), [v for v in values if v != "nan"]
-        for level in list(values) + ([None] if nan_level else []):
+        if nan_level:
+            value, values = with_missing(value, values)
+        for level in values:
             entries += [F.lit(level_key(column, level, suffix, prefix)), share(value, level)]
     return F.create_map(*entries) if entries else F.create_map().cast("map<string,double>")
 

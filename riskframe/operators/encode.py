@@ -47,6 +47,14 @@ def fit_levels(df: DataFrame, columns: Sequence[str],
     return {c: sorted(v) for c, v in levels.items()}
 
 
+def with_missing(value: Column, levels: Sequence[str]) -> tuple[Column, list[str | None]]:
+    """A text column and its levels, null for missing ones last.
+
+    A stored text ``nan`` counts as missing, since both have the same key.
+    """
+    return F.nullif(value, F.lit("nan")), [v for v in levels if v != "nan"] + [None]
+
+
 def indicator_map(levels: dict[str, list[str]], nan_level: bool, source: dict[str, Column] | None = None) -> Column:
     """``map<string,int>`` of ``'<column>_<level>'`` to 1 or 0 for one row.
 
@@ -58,12 +66,11 @@ def indicator_map(levels: dict[str, list[str]], nan_level: bool, source: dict[st
     entries: list[Column] = []
     for column, values in levels.items():
         c = (source or {}).get(column, col(column).cast("string"))
-        if nan_level and "nan" in values:
-            c, values = F.nullif(c, F.lit("nan")), [v for v in values if v != "nan"]
-        for level in values:
-            entries += [F.lit(f"{column}_{level}"), F.coalesce(c == F.lit(level), F.lit(False)).cast("int")]
         if nan_level:
-            entries += [F.lit(f"{column}_nan"), c.isNull().cast("int")]
+            c, values = with_missing(c, values)
+        for level in values:
+            hit = c.isNull() if level is None else F.coalesce(c == F.lit(level), F.lit(False))
+            entries += [F.lit(f"{column}_{'nan' if level is None else level}"), hit.cast("int")]
     if not entries:
         return F.create_map().cast("map<string,int>")
     return F.create_map(*entries)

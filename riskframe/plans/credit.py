@@ -192,22 +192,22 @@ def clean_bureau(bureau: DataFrame) -> DataFrame:
 
 
 def monthly_rollup(bureau_balance: DataFrame, status_levels: list[str] | None = None,
-                   status: str = "STATUS") -> tuple[DataFrame, list[str]]:
+                   status: str = "STATUS") -> tuple[DataFrame, list[str | None]]:
     """Per credit: first and last month, month count and share of each status.
 
     Shares go into an array column ``STATUS_SHARES`` aligned with the returned
-    levels (the fitted status texts followed by null for 'nan').
+    levels (the status texts, then null for missing ones).
     """
     if status_levels is None:
         status_levels = E.fit_levels(bureau_balance, [status])[status]
-    levels: list[str | None] = list(status_levels) + [None]
+    value, levels = E.with_missing(F.col(status), status_levels)
     rolled = (bureau_balance.where(F.col("SK_ID_BUREAU").isNotNull())
               .groupBy("SK_ID_BUREAU")
               .agg(F.min("MONTHS_BALANCE").alias("MONTHS_BALANCE_MIN"),
                    F.max("MONTHS_BALANCE").alias("MONTHS_BALANCE_MAX"),
                    F.count(F.lit(1)).alias("MONTHS_BALANCE_SIZE"),
-                   F.array(*[A.share(status, lv) for lv in levels]).alias("STATUS_SHARES")))
-    return rolled, status_levels
+                   F.array(*[A.share(value, lv) for lv in levels]).alias("STATUS_SHARES")))
+    return rolled, levels
 
 
 def attach_monthly(bureau: DataFrame, monthly: DataFrame) -> DataFrame:
@@ -233,7 +233,7 @@ def bureau_features(bureau: DataFrame, bureau_balance: DataFrame,
     if levels is None:
         levels = E.fit_levels(bureau, text_cols)
     status_entries: list[Column] = []
-    for i, lv in enumerate(list(status_levels) + [None]):
+    for i, lv in enumerate(status_levels):
         status_entries += [F.lit(A.level_key("STATUS", lv, "_MEAN_MEAN", "BURO_")),
                            F.avg(F.element_at("STATUS_SHARES", i + 1))]
     shares = F.map_concat(A.share_map(levels, prefix="BURO_", suffix="_MEAN"),
@@ -332,8 +332,9 @@ def credit_card_features(cc: DataFrame, levels: dict[str, list[str]] | None = No
     stats = A.named_map([A.stat(f, c) for c, fs in spec for f in fs], A.spec_names(spec, "CC_"))
     share_entries: list[Column] = []
     for column, values in levels.items():
-        for lv in list(values) + [None]:
-            flag = A.indicator(column, lv)
+        value, values = E.with_missing(F.col(column), values)
+        for lv in values:
+            flag = A.indicator(value, lv)
             for f in FIVE_STATS:
                 share_entries += [F.lit(A.level_key(column, lv, f"_{f}", "CC_")),
                                   A.stat(f, flag).cast("double")]

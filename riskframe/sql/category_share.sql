@@ -1,5 +1,6 @@
-WITH levels AS (SELECT DISTINCT CREDIT_ACTIVE AS level FROM bureau WHERE CREDIT_ACTIVE IS NOT NULL),
-b AS (SELECT SK_ID_CURR, CREDIT_ACTIVE FROM bureau WHERE SK_ID_CURR IS NOT NULL),
+WITH all_credits AS (SELECT SK_ID_CURR, nullif(CREDIT_ACTIVE, 'nan') AS CREDIT_ACTIVE FROM bureau),
+levels AS (SELECT DISTINCT CREDIT_ACTIVE AS level FROM all_credits WHERE CREDIT_ACTIVE IS NOT NULL),
+b AS (SELECT * FROM all_credits WHERE SK_ID_CURR IS NOT NULL),
 named AS (
   SELECT b.SK_ID_CURR, l.level, avg(CASE WHEN b.CREDIT_ACTIVE = l.level THEN 1.0 ELSE 0.0 END) AS share
   FROM b, levels l GROUP BY b.SK_ID_CURR, l.level),
