@@ -612,6 +612,12 @@ def matrix_narrowing(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each feature of the wide matrix is missing, how well it alone separates defaulters, and how far test applicants differ."""
+    from riskframe.plans import audit
+    return audit.feature_audit(_matrix(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- parameter search
 
 def search_objective(spark: SparkSession, matrix: DataFrame, stratified: bool, patience: int,
