@@ -458,7 +458,7 @@ def feature_importance(spark: SparkSession, data_dir: str, params=None) -> DataF
 def seed_ensemble(spark: SparkSession, data_dir: str, params=None) -> DataFrame:
     """Test scores of five seeded boosted-tree models and their mean."""
     from riskframe.plans import models as Mo
-    return Mo.seed_ensemble(spark, _matrix(spark, data_dir), params or Mo.ENSEMBLE_PRESET)
+    return Mo.seed_ensemble(spark, _matrix(spark, data_dir), params or Mo.ENSEMBLE_PRESET).drop("spread")
 
 
 def cv_score(spark: SparkSession, data_dir: str, params=None) -> DataFrame:
@@ -594,6 +594,36 @@ def brief_cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv_score(spark, data_dir, Mo.BRIEF_PRESET)
 
 
+def brief_seed_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores of five models that differ in their seed, after short training, with their mean and spread."""
+    from riskframe.plans import models as Mo
+    return Mo.seed_ensemble(spark, _matrix(spark, data_dir), Mo.BRIEF_PRESET)
+
+
+def cv_curves(spark: SparkSession, data_dir: str, params=None, patience: int | None = None) -> DataFrame:
+    """AUC by fold and round on held-out and training rows; training stops when the mean held-out curve no longer gains."""
+    from riskframe.plans import boosting as Bo
+    from riskframe.plans import models as Mo
+    run = Bo.FoldBoosting(_fold_vectors(spark, data_dir), params or Mo.CV_PRESET)
+    best, auc, last = Bo.train_until_stopped(run, patience or Mo.CV_PATIENCE)
+    _log(f"best round {best} with mean AUC {auc}; {last} rounds read")
+    return Bo.curves_table(run, last)
+
+
+def brief_cv_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same under the short training's settings, stopped after four rounds without gain."""
+    from riskframe.plans import models as Mo
+    return cv_curves(spark, data_dir, Mo.BRIEF_PRESET, patience=4)
+
+
+def _fold_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training matrix as vectors with their unstratified folds."""
+    from riskframe.operators.folds import kfold_assign as kf
+    from riskframe.plans import models as Mo
+    matrix = _training(spark, data_dir)
+    return Mo.prepare(spark, matrix, kf(matrix.select("SK_ID_CURR")), Mo.fit_feature_space(matrix, matrix))
+
+
 def score_new_applicants(spark: SparkSession, data_dir: str, params=None) -> DataFrame:
     """Fit and save a default model on the training applicants, then load it and score the test applicants as new ones."""
     from riskframe.plans import models as Mo
@@ -620,6 +650,47 @@ def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- parameter search
 
+def _trial_params(p: dict, rounds: int):
+    """A trial's settings; see ``search_objective`` for those without a counterpart."""
+    from riskframe.plans import models as Mo
+    return Mo.BoostParams(rounds=rounds, learning_rate=p["learning_rate"], max_depth=8, num_leaves=p["num_leaves"], subsample=p["subsample"],
+                          colsample=p["colsample_bytree"], min_rows_per_leaf=p["min_data_in_leaf"], min_child_weight=p["min_child_weight"], seed=42)
+
+
+def brief_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five grid points under successive halving, for up to 15 rounds: weak settings stop after two."""
+    from riskframe.plans import boosting as Bo
+    from riskframe.plans import tuning as Tu
+    vectors = _fold_vectors(spark, data_dir)
+    trials = Tu.halving_search(spark, Tu.grid_points(spark, 5), lambda p: Bo.FoldBoosting(vectors, _trial_params(p, 15)), patience=4)
+    return _finish_search(spark, trials, "brief-grid-trials")
+
+
+def _brief_objective(spark: SparkSession, data_dir: str, rounds: int = 4):
+    """AUC on a fifth of the training applicants after a few rounds: cheap enough to compare many settings."""
+    from riskframe.plans import boosting as Bo
+    vectors = _fold_vectors(spark, data_dir)
+
+    def objective(p: dict) -> tuple[int, float | None]:
+        run = Bo.FoldBoosting(vectors, _trial_params(p, rounds), folds=1)
+        run.grow(rounds)
+        return Bo.best_so_far(run.mean_curve(), rounds)[:2]
+
+    return objective
+
+
+def brief_tpe_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine trials of the seeded density search, three at a time, each after four rounds on one held-out fold."""
+    from riskframe.plans import tuning as Tu
+    return _finish_search(spark, Tu.tpe_search(spark, _brief_objective(spark, data_dir), 9, warmup=3, at_once=3), "brief-tpe-trials")
+
+
+def brief_bayesian_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two random and six guided trials of the Gaussian-process search, each after four rounds on one held-out fold."""
+    from riskframe.plans import tuning as Tu
+    return _finish_search(spark, Tu.bayesian_search(spark, _brief_objective(spark, data_dir), 2, 6), "brief-bayesian-trials")
+
+
 def search_objective(spark: SparkSession, matrix: DataFrame, stratified: bool, patience: int,
                      rounds: int = 10000):
     """Cross-validated AUC of one parameter set on a written training matrix.
@@ -636,11 +707,7 @@ def search_objective(spark: SparkSession, matrix: DataFrame, stratified: bool, p
     prepared = Mo.prepare(spark, matrix, folds, space)
 
     def objective(p: dict) -> tuple[int, float]:
-        params = Mo.BoostParams(rounds=rounds, learning_rate=p["learning_rate"], max_depth=8,
-                                num_leaves=p["num_leaves"], subsample=p["subsample"],
-                                colsample=p["colsample_bytree"], min_rows_per_leaf=p["min_data_in_leaf"],
-                                min_child_weight=p["min_child_weight"], seed=42)
-        cv = Mo.cross_validate(spark, prepared, folds, params, patience, stop_on="mean", space=space)
+        cv = Mo.cross_validate(spark, prepared, folds, _trial_params(p, rounds), patience, stop_on="mean", space=space)
         b = cv.stops.first()
         return int(b["best_round"]), (float(b["best_auc"]) if b["best_auc"] is not None else None)
 

@@ -14,12 +14,15 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.plans.boosting import FoldBoosting, best_so_far, train_until_stopped
+
 PARAMS = ["num_leaves", "learning_rate", "subsample", "reg_alpha", "reg_lambda", "colsample_bytree",
           "min_split_gain", "min_child_weight", "min_data_in_leaf"]
 INTEGER_PARAMS = {"num_leaves", "min_data_in_leaf"}
@@ -196,9 +199,11 @@ def _as_python(row) -> dict:
 
 
 def _run_trials(spark, candidates: list[dict], objective: Objective, start: int = 1) -> list[dict]:
+    """Scores all candidates, several at the same time."""
     out = []
-    for i, params in enumerate(candidates, start=start):
-        n_est, score = objective(params)
+    with ThreadPoolExecutor(max_workers=len(candidates) or 1) as pool:
+        results = list(pool.map(objective, candidates))
+    for i, (params, (n_est, score)) in enumerate(zip(candidates, results), start=start):
         out.append({"trial": i, **params, "n_estimators": n_est, "score": score})
         log.warning("trial %d: %s -> AUC %s at %s rounds", i, params, score, n_est)
     return out
@@ -207,14 +212,57 @@ def _run_trials(spark, candidates: list[dict], objective: Objective, start: int
 def grid_search(spark: SparkSession, objective: Objective, max_evals: int = 5,
                 grid: list[Axis] = DEFAULT_GRID) -> DataFrame:
     """Score the first ``max_evals`` grid points, in grid order, and rank them."""
-    points = decode_grid(spark.range(max_evals).withColumnRenamed("id", "position"), grid=grid)
-    candidates = [_as_python(r) for r in points.orderBy("position").collect()]
-    return rank_trials(_trial_table(spark, _run_trials(spark, candidates, objective)))
+    rows = []
+    for trial, point in enumerate(grid_points(spark, max_evals, grid), start=1):
+        rows += _run_trials(spark, [point], objective, start=trial)
+    return rank_trials(_trial_table(spark, rows))
+
+
+def halving_search(spark: SparkSession, candidates: list[dict], start: Callable[[dict], FoldBoosting], patience: int,
+                   first: int = 2, parallelism: int = 3) -> DataFrame:
+    """Successive halving: all settings get ``first`` rounds, the better half twice as many, and so on.
+
+    ``start`` makes a boosting run of one setting; runs wait between turns and
+    go on where they stopped, so no round is trained twice. The last setting
+    goes on until ``patience`` rounds bring no gain. Settings are compared by
+    the best mean AUC they reached with the same number of rounds; on a tie the
+    earlier one stays. The ranked trial table gives each setting's best round
+    and AUC up to where it was dropped.
+    """
+    runs = {trial: start(params) for trial, params in enumerate(candidates, start=1)}
+    reached = lambda trial: best_so_far(runs[trial].mean_curve(), patience)[1]
+    alive, rounds = list(runs), first
+
+    def grow(trial: int) -> None:
+        run = runs[trial]
+        more = min(rounds, run.params.rounds) - run.rounds
+        if more > 0:
+            run.grow(more)
+
+    while len(alive) > 1:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(grow, alive))
+        alive = sorted(alive, key=lambda trial: (-(reached(trial) or 0.0), trial))[:(len(alive) + 1) // 2]
+        log.warning("after %d rounds, trials %s go on", rounds, alive)
+        rounds *= 2
+    for trial in alive:
+        train_until_stopped(runs[trial], patience)
+    rows = []
+    for trial, params in enumerate(candidates, start=1):
+        best, score, _, _ = best_so_far(runs[trial].mean_curve(), patience)
+        rows.append({"trial": trial, **params, "n_estimators": best, "score": score})
+    return rank_trials(_trial_table(spark, rows))
+
+
+def grid_points(spark: SparkSession, count: int, grid: list[Axis] = DEFAULT_GRID) -> list[dict]:
+    """The first points of the grid, in grid order."""
+    points = decode_grid(spark.range(count).withColumnRenamed("id", "position"), grid=grid)
+    return [_as_python(r) for r in points.orderBy("position").collect()]
 
 
 def tpe_search(spark: SparkSession, objective: Objective, max_evals: int = 5, warmup: int = 2,
                seed: int = 42, candidates: int = 2048, gamma: float = 0.25, bandwidth: float = 0.15,
-               prior: list[Prior] = SEARCH_PRIOR) -> DataFrame:
+               prior: list[Prior] = SEARCH_PRIOR, at_once: int = 1) -> DataFrame:
     """Tree-structured Parzen search minimising 1 - AUC.
 
     The first ``warmup`` trials are prior draws; each later one draws
@@ -222,8 +270,14 @@ def tpe_search(spark: SparkSession, objective: Objective, max_evals: int = 5, wa
     ratio l(x) / g(x), where l and g are Parzen densities (Gaussian kernels in
     unit coordinates, plus the flat prior) of the best ``gamma`` share of
     trials and of the rest, per parameter (Bergstra et al., 2011).
+
+    ``at_once`` trials are proposed and scored together, so that their fits
+    overlap. A proposal counts the others that are still pending among the
+    worse trials, which keeps it away from them. Results do not depend on which
+    trial ends first.
     """
     rows: list[dict] = []
+    pending: list[dict] = []
     for t in range(1, max_evals + 1):
         if t <= warmup or len(rows) < 2:
             cand = sample_search_space(spark.range(t - 1, t), "id", seed, prior)
@@ -231,7 +285,7 @@ def tpe_search(spark: SparkSession, objective: Objective, max_evals: int = 5, wa
         else:
             ordered = sorted(rows, key=lambda r: -(r["score"] if r["score"] is not None else -1.0))
             n_good = max(1, int(math.ceil(gamma * len(ordered))))
-            good, bad = ordered[:n_good], ordered[n_good:]
+            good, bad = ordered[:n_good], ordered[n_good:] + pending
             draws = sample_search_space(spark.range(candidates), "id", seed * 1000 + t, prior)
             unit = draws.select("*", *[p.to_unit(F.col(p.name)).alias(f"__u_{p.name}") for p in prior])
             score = F.lit(0.0)
@@ -240,7 +294,10 @@ def tpe_search(spark: SparkSession, objective: Objective, max_evals: int = 5, wa
                 score = score + F.log(_parzen(x, good, p, bandwidth)) - F.log(_parzen(x, bad, p, bandwidth))
             best = unit.select(F.max_by(F.struct(*[F.col(p.name) for p in prior]), score).alias("b")).first()["b"]
             params = _as_python(best)
-        rows += _run_trials(spark, [params], objective, start=t)
+        pending.append(params)
+        if len(pending) == at_once or t in (warmup, max_evals):
+            rows += _run_trials(spark, pending, objective, start=t + 1 - len(pending))
+            pending = []
     return rank_trials(_trial_table(spark, rows))
 
 

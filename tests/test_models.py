@@ -1,12 +1,14 @@
 """Model checks: scores are probabilities, folds never train on themselves, and a planted signal is found."""
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from riskframe.operators import metrics as M
 from riskframe.operators.folds import stratified_kfold_assign
 from riskframe.plans import models as Mo
 from riskframe.plans import tuning as Tu
+from riskframe.plans.boosting import FoldBoosting
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +103,57 @@ def test_tpe_and_gp_searches_are_seeded(spark):
         assert 20 <= r["num_leaves"] <= 150 and 5 <= r["min_data_in_leaf"] <= 500
 
 
+def test_proposals_made_together_differ_and_repeat(spark):
+    def objective(p):
+        return 1, 1.0 - abs(p["subsample"] - 0.8)
+
+    runs = [[tuple(r) for r in Tu.tpe_search(spark, objective, max_evals=8, warmup=3, candidates=256, at_once=3).orderBy("trial").collect()] for _ in range(2)]
+    assert runs[0] == runs[1] and [r[1] for r in runs[0]] == list(range(1, 9))
+    assert len({r[2:11] for r in runs[0]}) == 8
+
+
+def test_guided_points_beat_random_ones(spark):
+    """A known function of all settings, with its best value 1 at a fifth of each range."""
+    def objective(p):
+        return 1, 1.0 - sum(((p[b.name] - b.lo) / (b.hi - b.lo) - 0.2) ** 2 for b in Tu.GP_BOUNDS)
+
+    best = lambda drawn, guided, seed: Tu.bayesian_search(spark, objective, drawn, guided, seed=seed, candidates=1024).first()["score"]
+    gains = [best(2, 8, seed) - best(10, 0, seed) for seed in (1, 2, 3)]
+    assert sum(gains) > 0.3 and sum(g > 0 for g in gains) >= 2
+
+
+def test_halving_keeps_the_best_setting(spark, planted):
+    """Of five settings only the third can split at all; the others are dropped after two and four rounds."""
+    space = Mo.fit_feature_space(planted)
+    vectors = Mo.prepare(spark, planted, stratified_kfold_assign(planted.select("SK_ID_CURR", "label"), "label", k=2), space)
+    points = [dict(zip(Tu.PARAMS, (20, 0.3, 1.0, 0.0, 0.0, 1.0, 0.0, 0.0, leaf))) for leaf in (500, 400, 10, 450, 550)]
+    runs = []
+
+    def start(p):
+        runs.append(FoldBoosting(vectors, Mo.BoostParams(rounds=6, learning_rate=p["learning_rate"], max_depth=2, min_rows_per_leaf=p["min_data_in_leaf"]), folds=2))
+        return runs[-1]
+
+    ranked = Tu.halving_search(spark, points, start, patience=3).collect()
+    assert ranked[0]["trial"] == 3 and ranked[0]["score"] > 0.7 and ranked[1]["score"] == 0.5
+    assert [run.rounds for run in runs] == [6, 4, 6, 2, 2]
+
+
+def test_combined_scores_are_the_mean_of_the_saved_models(spark, planted):
+    matrix = planted.withColumn("TARGET", F.when(F.col("SK_ID_CURR") < 500, F.col("label"))).drop("label")
+    space, saved = Mo.fit_seeds(spark, matrix, Mo.BoostParams(rounds=3, learning_rate=0.3, max_depth=3, subsample=0.5), seeds=(1, 7, 9))
+    rows = {r["SK_ID_CURR"]: r for r in Mo.combined_scores(matrix.where("TARGET is null"), space, saved).collect()}
+    assert len(rows) == 100
+    single = []
+    for path in saved.values():
+        fitted = Mo.FittedBooster(GBTClassificationModel.load(path), path, space)
+        single.append({r["SK_ID_CURR"]: r["score"] for r in Mo.predict(fitted, matrix).collect()})
+    for key, row in rows.items():
+        scores = [s[key] for s in single]
+        assert list(row)[1:4] == pytest.approx(scores)
+        assert (row["TARGET"], row["spread"]) == pytest.approx((sum(scores) / 3, max(scores) - min(scores)))
+    assert max(r["spread"] for r in rows.values()) > 0
+
+
 def test_vectors_equal_lookups_by_name(spark):
     df = spark.sql("""select * from values
         (1L, 2.0D, map('b', 1.0D, 'a', cast(null as double)), 0), (2L, null, map('b', 3.0D, 'a', 4.0D), 1),
