@@ -775,4 +775,5 @@ def installment_features_stream(spark: SparkSession, data_dir: str) -> DataFrame
     out = new_output_dir(spark, "installment-stream")
     query = start_installment_stream(spark, data_dir, f"{out}/table", f"{out}/checkpoint")
     query.awaitTermination()
-    return column_order(latest_result(spark, f"{out}/table"))
+    result = latest_result(spark, f"{out}/table")
+    return column_order(result) if result else C.installment_features(_t(spark, data_dir, "installments_payments"))  # no rows have come
