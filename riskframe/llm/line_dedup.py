@@ -32,6 +32,8 @@ CELL_ROWS, BLOCK_CELLS = 64, 8
 REMEMBERED = 500_000
 #: Characters whose lines are indexed at once.
 BATCH_CHARS = 500_000
+#: Characters that are compared at once. Each step costs about the same for few pairs as for many.
+COMPARED_CHARS = 4_000_000
 #: Bits of the map of indexed segments, and the parts in which it is made. A full map spares nothing, but loses nothing either.
 MAP_BITS, MAP_PARTS = 28, 64
 #: Rows that may be sent to every executor; larger tables are joined by a shuffle.
@@ -103,24 +105,52 @@ def segment_keys(text: str, own: bool, max_edits: int = MAX_EDITS) -> set[int]:
 
 
 def within_edits(left: list[str], right: list[str], max_edits: int) -> np.ndarray:
-    """Whether the edit distance of each pair is at most ``max_edits``; all pairs advance together.
+    """Whether the edit distance of each pair is at most ``max_edits``.
+
+    What a pair has in common at its start and end does not count, so only the
+    middle parts are compared. They are taken in order of length, in batches of
+    at most ``COMPARED_CHARS`` characters.
+    """
+    if 2 * max_edits + 1 > 63:
+        raise ValueError("the band does not fit into a machine word")
+    result, middles = np.zeros(len(left), dtype=bool), []
+    for i, (x, y) in enumerate(zip(left, right)):
+        x, y = (np.frombuffer(t.encode("utf-32-le", "surrogatepass"), dtype=np.uint32) for t in (x, y))
+        shorter = min(len(x), len(y))
+        differ = x[:shorter] != y[:shorter]
+        start = int(differ.argmax()) if differ.any() else shorter
+        differ = x[len(x) - shorter + start:][::-1] != y[len(y) - shorter + start:][::-1]
+        end = int(differ.argmax()) if differ.any() else shorter - start
+        x, y = x[start:len(x) - end], y[start:len(y) - end]
+        if not len(x) or not len(y):
+            result[i] = max(len(x), len(y)) <= max_edits
+        elif abs(len(x) - len(y)) <= max_edits:
+            middles.append((max(len(x), len(y)), i, x, y))
+    middles.sort(key=lambda m: m[:2])
+    while middles:
+        size = max(1, min(len(middles), COMPARED_CHARS // middles[0][0]))
+        while size > 1 and size * middles[size - 1][0] > COMPARED_CHARS:
+            size //= 2
+        some, middles = middles[:size], middles[size:]
+        result[[i for _, i, _, _ in some]] = _banded([x for *_, x, _ in some], [y for *_, y in some], max_edits)
+    return result
+
+
+def _banded(left: list[np.ndarray], right: list[np.ndarray], max_edits: int) -> np.ndarray:
+    """The comparison itself, for texts as arrays of code points; all pairs advance together.
 
     The band around the diagonal is held as bits: ``reach[e]`` has a bit for
     each diagonal on which e edits have consumed the characters so far. A step
     shifts and combines these words for all pairs at once.
     """
     n, band = len(left), 2 * max_edits + 1
-    if band > 63:
-        raise ValueError("the band does not fit into a machine word")
     a_len, b_len = np.array([len(x) for x in left]), np.array([len(x) for x in right])
     result = np.zeros(n, dtype=bool)
-    if not n:
-        return result
     width = int(max(a_len.max(), b_len.max())) + band
     a, b = np.zeros((n, width), dtype=np.uint32), np.full((n, width + 2 * max_edits), 0xFFFFFFFF, dtype=np.uint32)
     for i, (x, y) in enumerate(zip(left, right)):
-        a[i, :len(x)] = np.frombuffer(x.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        b[i, max_edits:max_edits + len(y)] = np.frombuffer(y.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        a[i, :len(x)] = x
+        b[i, max_edits:max_edits + len(y)] = y
     one, full = np.uint64(1), np.uint64((1 << band) - 1)
     # bit d of reach[e] after i characters of the left text: i + d - max_edits characters of the right one are matched with e edits
     reach = [np.full(n, 1 << max_edits, dtype=np.uint64)]
@@ -330,9 +360,7 @@ def near_line_links(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
-                yield part.loc[within_edits(part["left"].tolist(), part["right"].tolist(), max_edits), ["a", "b"]]
+            yield batch.loc[within_edits(batch["left"].tolist(), batch["right"].tolist(), max_edits), ["a", "b"]]
 
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
