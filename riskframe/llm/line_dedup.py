@@ -181,10 +181,10 @@ def _banded(left: list[np.ndarray], right: list[np.ndarray], max_edits: int) ->
     return result
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, line, text, id) of the lines that are long enough to be compared; ``id`` is a hash of the text."""
     lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "text"))
-    return lines.where(F.length("text") >= MIN_CHARS).withColumn("id", F.xxhash64("text"))
+    return lines.where(F.length("text") >= min_chars).withColumn("id", F.xxhash64("text"))
 
 
 def _bounded_broadcast(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -192,14 +192,14 @@ def _bounded_broadcast(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def _new_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str]]]:
+def _new_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[tuple[np.ndarray, list[str]]]:
     """Ids and texts of the lines of a task, each (almost always) once."""
     seen: set[int] = set()
     names, lines, chars = [], [], 0
     for batch in batches:
         for text in batch.column(0):
             for line in (text.as_py() or "").split("\n"):
-                if len(line) < MIN_CHARS:
+                if len(line) < min_chars:
                     continue
                 name = xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), 42)
                 if name in seen:
@@ -217,12 +217,12 @@ def _new_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
         yield np.array(names, dtype=np.uint64).view(np.int64), lines
 
 
-def _segment_map(texts: DataFrame, max_edits: int) -> np.ndarray:
+def _segment_map(texts: DataFrame, max_edits: int, min_chars: int) -> np.ndarray:
     """A bit map of the first ``MAP_BITS`` bits of all keys under which lines are indexed; its size does not depend on the data."""
     low = MAP_BITS - (MAP_PARTS - 1).bit_length()
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, lines in _new_lines(batches):
+        for _, lines in _new_lines(batches, min_chars):
             found = np.unique(LineKeys(lines, max_edits).keys(True)[1] >> np.uint64(64 - MAP_BITS)).astype(np.uint32)
             pieces = np.split(found, np.searchsorted(found, np.arange(1, MAP_PARTS) << low))
             yield pa.RecordBatch.from_arrays([pa.array(range(MAP_PARTS), pa.int32()), pa.array([x.tobytes() for x in pieces], pa.binary())], names=["part", "slots"])
@@ -241,13 +241,13 @@ def _segment_map(texts: DataFrame, max_edits: int) -> np.ndarray:
     return whole.reshape(-1)
 
 
-def _index_lines(docs: DataFrame, max_edits: int) -> DataFrame:
+def _index_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Index entries (key, id, own, marks) of all lines; a look-up is left out if no line is indexed under its key."""
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    indexed = docs.sparkSession.sparkContext.broadcast(_segment_map(texts, max_edits))
+    indexed = docs.sparkSession.sparkContext.broadcast(_segment_map(texts, max_edits, min_chars))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for names, lines in _new_lines(batches):
+        for names, lines in _new_lines(batches, min_chars):
             keys = LineKeys(lines, max_edits)
             (mine, own), (theirs, other) = keys.keys(True), keys.keys(False)
             slot = other >> np.uint64(64 - MAP_BITS)
@@ -344,7 +344,7 @@ def _compare_cell(cell: pd.DataFrame, max_edits: int) -> pd.DataFrame:
     return pd.concat(links) if links else pd.DataFrame({"a": ids[:0], "b": ids[:0]})
 
 
-def near_line_links(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int = CELL_ROWS) -> DataFrame:
+def near_line_links(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int = CELL_ROWS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Links (a, b) between the ids of all different lines that are at most ``max_edits`` edits apart.
 
     Many different lines can share a segment, such as a common opening. They
@@ -352,11 +352,11 @@ def near_line_links(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int
     in a cell of their own, so no task has to hold or compare all of them and
     only true links leave the cell.
     """
-    met = written(_meet(_index_lines(docs, max_edits), cell_rows, max_edits), "line-pairs")
+    met = written(_meet(_index_lines(docs, max_edits, min_chars), cell_rows, max_edits), "line-pairs")
     pairs = written(met.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-candidates")
     crowded = written(met.where("b is null").select("key", F.col("a").alias("id"), "own", "marks").distinct(), "line-crowds")
     named = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowded.select("id")).distinct(), "line-ids")
-    texts = written(_lines(docs).select("id", "text").join(_bounded_broadcast(named), "id").dropDuplicates(["id"]), "line-texts")
+    texts = written(_lines(docs, min_chars).select("id", "text").join(_bounded_broadcast(named), "id").dropDuplicates(["id"]), "line-texts")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -374,37 +374,39 @@ def near_line_links(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int
     return written(links, "line-links")
 
 
-def _repeated_short_lines(docs: DataFrame) -> DataFrame:
+def _repeated_short_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, line) of short lines that stand beside the same line as somewhere earlier; blank lines between them do not count."""
     solid = F.filter(F.transform(F.split(F.col("text").cast("string"), "\n"), lambda x, i: F.struct(x.alias("x"), i.alias("i"))), lambda s: s["x"].rlike("\\S"))
     lines = docs.where("text is not null").select("doc_id", solid.alias("lines"))
     beside = F.filter(F.expr("zip_with(lines, slice(lines, 2, size(lines)), (a, b) -> struct(a, b))"),
-                      lambda p: p["b"].isNotNull() & (F.least(F.length(p["a"]["x"]), F.length(p["b"]["x"])) < MIN_CHARS))
+                      lambda p: p["b"].isNotNull() & (F.least(F.length(p["a"]["x"]), F.length(p["b"]["x"])) < min_chars))
     pairs = written(lines.select("doc_id", F.explode(beside).alias("p")).select(
         "doc_id", F.col("p.b.i").alias("at"), F.xxhash64("p.a.x", "p.b.x").alias("pair"), F.hash("p.a.x", "p.b.x").alias("check"),
-        F.filter(F.array("p.a", "p.b"), lambda s: F.length(s["x"]) < MIN_CHARS)["i"].alias("short")), "line-neighbours")
+        F.filter(F.array("p.a", "p.b"), lambda s: F.length(s["x"]) < min_chars)["i"].alias("short")), "line-neighbours")
     place = F.struct("doc_id", "at")
     first = pairs.groupBy("pair", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     return pairs.join(first, ["pair", "check"]).where(place != F.col("first")).select("doc_id", F.explode("short").alias("line"))
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int = CELL_ROWS) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: int = CELL_ROWS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with every line removed that repeats or nearly repeats an earlier one, and two more columns.
 
     Lines come in the order of doc_id and their place. The first of equal lines
     stays, unless a line within ``max_edits`` edits of it came earlier still.
-    A line below ``MIN_CHARS`` characters stays, unless it continues a repeated
-    passage: it and the line before or after it stood together earlier. Blank
-    lines stay. ``lines_removed`` counts the
+    A line below ``min_chars`` characters stays, unless it continues a repeated
+    passage: it and the line before or after it stood together earlier. With
+    ``min_chars=1`` lines of any length are compared; then ``max_edits`` should
+    be small, since very short lines are all within a few edits. Empty lines
+    stay. ``lines_removed`` counts the
     removed lines and ``near_links`` the different line texts near the
     document's own lines. Null texts stay null; a document all of whose lines
     came earlier gets an empty text. Rows with a null doc_id stay as they are;
     rows that repeat a doc_id count as one document. An empty table stays empty.
     """
     docs_with_id = docs.where("doc_id is not null")
-    links = near_line_links(docs_with_id, max_edits, cell_rows)
+    links = near_line_links(docs_with_id, max_edits, cell_rows, min_chars)
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lines = written(_lines(docs_with_id).select("doc_id", "line", "id", F.hash("text").alias("check")), "lines")
+    lines = written(_lines(docs_with_id, min_chars).select("doc_id", "line", "id", F.hash("text").alias("check")), "lines")
     at = F.struct("doc_id", "line")
     first = lines.groupBy("id", "check").agg(F.min(at).alias("first"), F.max(at).alias("last"))
     linked = first.join(both.select(F.col("a").alias("id"), "b"), "id") \
@@ -414,13 +416,13 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, cell_rows: in
         "id", "check", "first", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce(F.col("other") < F.col("first"), F.lit(False)).alias("near")), "line-marks")
     removed = F.col("near") | (F.struct("doc_id", "line") != F.col("first"))
     found = lines.join(marks, ["id", "check"]).select("doc_id", F.when(removed, F.col("line")).alias("line"), "links") \
-        .union(_repeated_short_lines(docs_with_id).select("doc_id", "line", F.lit(0).cast("long")))
-    by_doc = written(found.groupBy("doc_id").agg(F.collect_set("line").alias("drop"), F.sum("links").alias("near_links")), "line-drops")
+        .union(_repeated_short_lines(docs_with_id, min_chars).select("doc_id", "line", F.lit(0).cast("long")))
+    by_doc = written(found.groupBy("doc_id").agg(F.collect_set("line").alias("__drop"), F.sum("links").alias("__links")), "line-drops")
 
     kept = F.array_join(F.transform(F.filter(
         F.transform(F.split("text", "\n"), lambda x, i: F.struct(x.alias("x"), i.alias("i"))),
-        lambda s: ~F.array_contains("drop", s["i"])), lambda s: s["x"]), "\n")
+        lambda s: ~F.array_contains("__drop", s["i"])), lambda s: s["x"]), "\n")
     joined = docs.join(_bounded_broadcast(by_doc.withColumnRenamed("doc_id", "__doc")), F.col("doc_id") == F.col("__doc"), "left").drop("__doc")
-    cut = F.when(F.size("drop") > 0, kept).otherwise(F.col("text"))
-    return joined.withColumns({"text": cut, "lines_removed": F.greatest(F.size("drop"), F.lit(0)).cast("long"),
-                               "near_links": F.coalesce("near_links", F.lit(0)).cast("long")}).drop("drop")
+    cut = F.when(F.size("__drop") > 0, kept).otherwise(F.col("text"))
+    return joined.withColumns({"text": cut, "lines_removed": F.greatest(F.size("__drop"), F.lit(0)).cast("long"),
+                               "near_links": F.coalesce("__links", F.lit(0)).cast("long")}).drop("__drop", "__links")

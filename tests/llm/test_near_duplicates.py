@@ -1,6 +1,7 @@
 """SimHash groups, line removal and graph components against brute force."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import xxhash
@@ -118,6 +119,25 @@ def test_banded_distance_equals_full_table():
         assert line_dedup.within_edits(left, right, most).tolist() == [edits(a, b) <= most for a, b in zip(left, right)]
 
 
+def test_very_long_lines_are_compared_in_little_memory():
+    r = random.Random(6)
+    long = "".join(r.choices("abcdefgh ", k=1_000_000))
+    others = ["a short line " + str(i) for i in range(2000)]
+    left = [long, long, long, long, *others]
+    right = [long[:500_000] + "x" + long[500_001:], long[:400_000] + long[400_006:], long[3:], long[::-1], *[o + "12" for o in others]]
+    tracemalloc.start()
+    assert line_dedup.within_edits(left, right, 4).tolist() == [True, False, True, False] + [True] * 2000
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+
+
+def test_columns_may_have_any_names(spark):
+    docs = spark.createDataFrame([(1, "a line that is long enough to count", "x", 7), (2, "a line that is long enough to count", "y", 8)],
+                                 "doc_id long, text string, drop string, near_links long")
+    rows = line_dedup.deduplicate_lines(docs).orderBy("doc_id").collect()
+    assert [(r["text"], r["drop"], r["lines_removed"]) for r in rows] == [("a line that is long enough to count", "x", 0), ("", "y", 1)]
+
+
 def test_every_near_pair_shares_a_key():
     r = random.Random(8)
     for most in (1, 2, 3):
@@ -128,7 +148,7 @@ def test_every_near_pair_shares_a_key():
             assert set(line_dedup.segment_keys(short, True, most)) & set(line_dedup.segment_keys(long, False, most))
 
 
-def slow_lines(docs, most):
+def slow_lines(docs, most, shortest):
     """Removal by comparing all lines with all earlier ones."""
     seen, beside, out = [], set(), {}
     for doc_id, text in sorted((d, t) for d, t in docs if d is not None and t is not None):
@@ -139,10 +159,10 @@ def slow_lines(docs, most):
                 again |= {i, j}
             beside.add((lines[i], lines[j]))
         for i, line in enumerate(lines):
-            old = len(line) < line_dedup.MIN_CHARS and i in again or len(line) >= line_dedup.MIN_CHARS and any(abs(len(line) - len(s)) <= most and edits(line, s) <= most for s in seen)
+            old = i in again if len(line) < shortest else any(abs(len(line) - len(s)) <= most and edits(line, s) <= most for s in seen)
             if not old:
                 kept.append(line)
-            if len(line) >= line_dedup.MIN_CHARS:
+            if len(line) >= shortest:
                 seen.append(line)
         out[doc_id] = "\n".join(kept)
     return out
@@ -158,9 +178,9 @@ def test_removed_lines_equal_brute_force(spark):
         lines += [opening + "".join(r.choices("ab", k=r.randint(3, 6))) for _ in range(2)] + ["short"] * r.randint(0, 2)
         docs.append((d, "\n".join(lines)))
     docs += [(60, None), (61, ""), (None, base[0]), (62, base[0] + "\n" + base[0])]
-    for most, cell in ((1, 64), (1, 4), (2, 6)):
-        want = slow_lines(docs, most)
-        got = line_dedup.deduplicate_lines(spark.createDataFrame(docs, "doc_id long, text string"), most, cell)
+    for most, cell, shortest in ((1, 64, 20), (1, 4, 1), (2, 6, 20), (4, 6, 20), (0, 6, 1)):
+        want = slow_lines(docs, most, shortest)
+        got = line_dedup.deduplicate_lines(spark.createDataFrame(docs, "doc_id long, text string"), most, cell, shortest)
         rows = {x["doc_id"]: x["text"] for x in got.collect()}
         assert len(rows) == len(docs)
         assert rows.pop(60) is None and rows.pop(None) == base[0]
