@@ -103,7 +103,12 @@ def test_archive_has_one_record_for_each_row(spark):
     got = sorted(warc.read_index(spark, path).select("page_id", "record_type", "refers_to").collect(), key=str)
     assert [tuple(r) for r in got] == [
         (3, "response", None), (3, "response", None), (4, "response", None), (4, "revisit", 3), (None, "response", None)]
-    bodies = [bytes(r["record"]).partition(b"\r\n\r\n")[2].strip() for r in warc.read_records(spark, path).collect()]
+    records = [bytes(r["record"]) for r in warc.read_records(spark, path).collect()]
+    fields = [dict(line.split(b": ", 1) for line in r.partition(b"\r\n\r\n")[0].split(b"\r\n")[1:]) for r in records]
+    ids = {f[b"WARC-Record-ID"]: f for f in fields}
+    assert len(ids) == 5 and all({b"WARC-Type", b"WARC-Date", b"Content-Length"} <= set(f) for f in fields)
+    assert all(ids[f[b"WARC-Refers-To"]][b"WARC-Payload-Digest"] == f[b"WARC-Payload-Digest"] for f in fields if b"WARC-Refers-To" in f)
+    bodies = [r.partition(b"\r\n\r\n")[2].strip() for r in records]
     assert sorted(bodies) == [b"", b"<p>a", b"<p>a", b"<p>b", b"<p>c"]
 
 
