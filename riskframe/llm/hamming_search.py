@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from riskframe.llm.common import written
 
 BITS = 64
+#: Index entries (of at most k + 1 ids each) that may be sent to every task; a larger index is joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def sign_code(vector: str) -> Column:
@@ -58,6 +60,9 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         F.struct(F.lit(i).alias("segment"), _segment(F.col("code"), *s).alias("value")) for i, s in enumerate(segments)])).alias("s"))
         .select("s.segment", "s.value", "code", "ids"), "code-index")
 
+    # probes outnumber the index many times, so Spark must not send them to every task
+    index = F.broadcast(index) if index.count() <= BROADCAST_ROWS else index.hint("merge")
+
     need = min(k + 1, total)  # a query that is one of the rows finds itself first
     best = None
     waiting = written(queries.select(F.col("code").alias("query")).distinct(), "code-queries")

@@ -131,3 +131,12 @@ def test_sign_codes(spark):
     with pytest.raises(Exception, match="65"):
         spark.createDataFrame([([1.0] * 65,)], "v array<float>").select(hamming_search.sign_code("v")).collect()
     assert hamming_search.nearest_codes(*[spark.createDataFrame([], "id long, code long")] * 2).count() == 0
+
+
+def test_an_index_too_large_to_send_is_joined_by_a_shuffle(spark, monkeypatch):
+    codes = {i: (i * 0x9E3779B97F4A7C15 % (1 << 64)) - (1 << 63) for i in range(40)}
+    rows = spark.createDataFrame(list(codes.items()), "id long, code long")
+    apart = lambda a, b: ((codes[a] ^ codes[b]) & (1 << 64) - 1).bit_count()
+    monkeypatch.setattr(hamming_search, "BROADCAST_ROWS", 0)
+    found = hamming_search.nearest_codes(rows, rows.where("id < 2"), 1).collect()
+    assert sorted(tuple(r) for r in found) == [(q, 1, *min(((i, apart(q, i)) for i in codes if i != q), key=lambda x: (x[1], x[0]))) for q in (0, 1)]
