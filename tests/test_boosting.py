@@ -1,5 +1,6 @@
 """Boosting in blocks: curves equal exact AUCs, and stopping early changes nothing but the length."""
 
+import uuid
 from dataclasses import replace
 
 import numpy as np
@@ -62,3 +63,34 @@ def test_a_missing_class_has_no_auc(rows):
     run.grow(1)
     assert {fold for fold, _, auc, _ in run.curves if auc is None} == {2}
     assert all(train is not None for *_, train in run.curves)
+
+
+def test_a_round_costs_as_many_passes_for_five_folds_as_for_one(spark, rows):
+    passes = []
+    for folds in (1, 5):
+        run = B.FoldBoosting(rows, PARAMS, folds=folds)
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "one level")
+        B.grow_level(run.rows, [[] for _ in range(folds)], [B.Tree(2) for _ in range(folds)], PARAMS, list(range(folds)), 32, 2)
+        passes.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert passes[0] == passes[1] > 0
+
+
+def test_the_first_split_is_the_best_one(rows):
+    data, tree = B.bin_rows(rows), B.Tree(1)
+    run = B.FoldBoosting(data, PARAMS, folds=1)
+    B.grow_level(run.rows, [[]], [tree], PARAMS, [1], 32, 2)
+    table = data.rows.where("fold <> 1").select("label", "bins").toPandas()
+    bins, label = np.stack([np.frombuffer(b, dtype=np.uint8) for b in table["bins"]]), table["label"].to_numpy()
+    spread = {(f, c): sum(side.var() * len(side) for side in (label[bins[:, f] <= c], label[bins[:, f] > c]))
+              for f in range(2) for c in range(31) if 5 <= (bins[:, f] <= c).sum() <= len(bins) - 5}
+    assert spread[tree.feature[0], tree.cut[0]] == pytest.approx(min(spread.values()))
+    assert tree.value[2] > tree.value[0] > tree.value[1]
+
+
+def test_borders_keep_few_values_apart_and_divide_many():
+    assert B.bin_borders(np.array([3.0, 1.0, 1.0, np.nan]), 32).tolist() == [2.0]
+    assert B.bin_borders(np.full(4, 7.0), 32).tolist() == []
+    borders = B.bin_borders(np.arange(1000.0), 4)
+    assert np.bincount(np.searchsorted(borders, np.arange(1000.0))).tolist() == pytest.approx([250] * 4, abs=2)
