@@ -94,3 +94,25 @@ def test_borders_keep_few_values_apart_and_divide_many():
     assert B.bin_borders(np.full(4, 7.0), 32).tolist() == []
     borders = B.bin_borders(np.arange(1000.0), 4)
     assert np.bincount(np.searchsorted(borders, np.arange(1000.0))).tolist() == pytest.approx([250] * 4, abs=2)
+
+
+def test_settings_trained_together_equal_those_trained_alone(spark, rows):
+    data = B.bin_rows(rows)
+    settings = [PARAMS, replace(PARAMS, learning_rate=0.2, max_depth=3, subsample=0.7, colsample=0.5), replace(PARAMS, min_rows_per_leaf=150)]
+    together, alone = B.FoldBoosting(data, settings, folds=2), [B.FoldBoosting(data, p, folds=2) for p in settings]
+    for run in (together, *alone):
+        run.grow(1)
+        run.grow(2)
+    assert together.all_curves == [run.curves for run in alone]
+
+
+def test_packed_features_give_the_sums_of_each():
+    random, widths, places = np.random.default_rng(1), [3, 32, 2, 1, 5, 17], 3
+    columns = np.stack([random.integers(0, w, 500) for w in widths]).astype(np.uint8)
+    place, residual = random.integers(0, places + 1, 500), random.integers(-2 ** 21, 2 ** 21, 500).astype(float)
+    groups = B.pack_features(widths, 100)
+    assert sorted(f for g in groups for f in g) == list(range(6)) and len(groups) < 6
+    counts, sums = B._node_sums(B._packed(columns, groups, widths), groups, widths, 32, 100, place, residual, places)
+    for f, p, b in np.ndindex(6, places, 32):
+        rows = (columns[f] == b) & (place == p)
+        assert (counts[f, p, b], sums[f, p, b]) == (rows.sum(), residual[rows].sum())
