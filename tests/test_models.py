@@ -214,3 +214,20 @@ def test_saved_model_scores_each_applicant_alone(spark, sf001):
     assert alone == want
     odd = one.withColumn("FLAG_OWN_CAR", F.lit("maybe")).withColumn("NAME_HOUSING_TYPE", F.lit("Boat "))
     assert scoring.score_applicants(spark, path, odd, *history).first()["unseen"] == want["unseen"] + 2
+
+
+def test_all_folds_grow_in_the_same_passes(spark, planted):
+    """More folds need no more jobs for each round, and every split of their trees is counted."""
+    import uuid
+    jobs = []
+    for k in (2, 5):
+        folds = stratified_kfold_assign(planted.select("SK_ID_CURR", "label"), "label", k=k)
+        space = Mo.fit_feature_space(planted)
+        data = Mo.prepare(spark, planted, folds, space)
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "cross-validation")
+        cv = Mo.cross_validate(spark, data, folds, Mo.BoostParams(rounds=2, learning_rate=0.3, max_depth=1), patience=3, k=k, space=space, stop_on="mean")
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [r["n"] for r in cv.importance.groupBy("fold").agg(F.sum("importance").alias("n")).collect()] == [2] * k
+    assert jobs[1] <= jobs[0] + 3
