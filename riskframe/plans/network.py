@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.plans.matrix import write_table
+from riskframe.plans.matrix import binary_rows, write_table
 
 #: Gradient entries that one shuffled row holds.
 ENTRIES_PER_ROW = 32_768
@@ -34,7 +34,7 @@ log = logging.getLogger("riskframe")
 class NetworkParams:
     hidden: tuple[int, ...] = (512, 256, 128)
     max_iter: int = 100
-    block_size: int = 1024
+    block_size: int = 256  # rows multiplied at once; so few that what their layers put out stays in the cache
     seed: int = 42
     tolerance: float = 1e-6
 
@@ -53,7 +53,13 @@ def _forward(rows: np.ndarray, layers: Layers) -> list[np.ndarray]:
     """The input and the output of every layer: sigmoid in the hidden ones, class probabilities in the last."""
     outputs = [rows]
     for weights, offsets in layers[:-1]:
-        outputs.append(1 / (1 + np.exp(-np.clip(outputs[-1] @ weights + offsets, -80, 80))))
+        out = outputs[-1] @ weights
+        out += offsets
+        out *= 0.5  # the sigmoid of x is (1 + tanh(x / 2)) / 2, worked out in place
+        np.tanh(out, out=out)
+        out += 1
+        out *= 0.5
+        outputs.append(out)
     scores = outputs[-1] @ layers[-1][0] + layers[-1][1]
     scores = np.exp(scores - scores.max(axis=1, keepdims=True))
     return outputs + [scores / scores.sum(axis=1, keepdims=True)]
@@ -69,7 +75,9 @@ def loss_and_gradient(rows: np.ndarray, labels: np.ndarray, layers: Layers) -> t
     for i in range(len(layers) - 1, -1, -1):
         parts = [(outputs[i].T @ error).ravel(), error.sum(axis=0)] + parts
         if i:
-            error = (error @ layers[i][0].T) * outputs[i] * (1 - outputs[i])
+            error = error @ layers[i][0].T
+            error *= outputs[i]
+            error *= 1 - outputs[i]
     return float(-np.log(np.maximum(picked, 1e-30), dtype=np.float64).sum()), np.concatenate(parts)
 
 
@@ -112,10 +120,6 @@ def minimise(value: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.
     return x
 
 
-def _table(rows: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(rows), dtype=np.float32).reshape(len(rows), -1)
-
-
 @dataclass(frozen=True)
 class Network:
     weights: np.ndarray
@@ -155,7 +159,7 @@ def fit_network(train: DataFrame, n_features: int, params: NetworkParams = Netwo
             for whole in batches:
                 for at in range(0, whole.num_rows, params.block_size):
                     batch = whole.slice(at, params.block_size)
-                    more, part = loss_and_gradient(_table(batch.column(1).to_pylist()), batch.column(0).to_numpy(), layers)
+                    more, part = loss_and_gradient(binary_rows(batch.column(1), np.float32), batch.column(0).to_numpy(), layers)
                     loss += more
                     gradient += part
             sums = np.append(gradient, loss)

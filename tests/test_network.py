@@ -1,11 +1,13 @@
 """The network's gradient is exact, and its training learns what no line through the inputs can separate."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from riskframe.plans import network as N
+from riskframe.plans.matrix import binary_rows
 
 
 def test_gradient_is_the_slope_of_the_loss():
@@ -28,3 +30,11 @@ def test_network_learns_a_pattern_of_two_inputs(spark):
         "id", (F.col("a") != F.col("b")).cast("int").alias("label"), array_to_vector(F.array("a", "b")).alias("features"))
     scores = N.fit_network(rows, 2, N.NetworkParams(hidden=(8,), max_iter=40)).scores(rows, ["id", "label"]).collect()
     assert len(scores) == 400 and all(abs(r["score"] - r["label"]) < 0.2 for r in scores)
+
+
+def test_packed_rows_are_read_where_they_lie():
+    table = np.arange(12, dtype=np.float32).reshape(4, 3)
+    column = pa.array([row.tobytes() for row in table], pa.binary()).slice(1, 2)
+    rows = binary_rows(column, np.float32)
+    assert rows.tolist() == table[1:3].tolist()
+    assert np.shares_memory(rows, np.frombuffer(column.buffers()[2], np.uint8))
