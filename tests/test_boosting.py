@@ -116,3 +116,13 @@ def test_packed_features_give_the_sums_of_each():
     for f, p, b in np.ndindex(6, places, 32):
         rows = (columns[f] == b) & (place == p)
         assert (counts[f, p, b], sums[f, p, b]) == (rows.sum(), residual[rows].sum())
+
+
+def test_a_saved_model_scores_values_as_training_scored_bins(spark, rows, tmp_path):
+    run = B.FoldBoosting(rows, PARAMS, folds=3)
+    run.grow(3)
+    run.model(2).save(spark, f"{tmp_path}/trees")
+    scores = B.BoostedTrees.load(spark, f"{tmp_path}/trees").scores(rows.where("fold = 2"), ["SK_ID_CURR"])
+    want = {r["SK_ID_CURR"]: r["score"] for r in run.held_out_scores(3).where("fold = 2").collect()}
+    assert {r["SK_ID_CURR"]: r["score"] for r in scores.collect()} == pytest.approx(want)
+    assert len(set(want.values())) > 1
